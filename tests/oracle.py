@@ -1,0 +1,53 @@
+"""Run reference SQL in DuckDB and compare result multisets with Spark's."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+
+TABLES = ["cdr_feed", "towers", "subscribers", "websites", "dataspecials"]
+
+
+def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
+    return con
+
+
+def _norm(value):
+    if isinstance(value, float):
+        if math.isnan(value):
+            return "NaN"
+        return float(f"{value:.10g}")
+    if isinstance(value, decimal.Decimal):
+        return float(f"{float(value):.10g}")
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value
+    if isinstance(value, (bytearray, memoryview)):
+        return bytes(value)
+    return value
+
+
+def normalise(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in row) for row in rows]
+    return sorted(out, key=repr)
+
+
+def diff(spark_rows, duck_rows, limit: int = 5) -> str:
+    """Empty when both multisets match; otherwise a short description of the difference."""
+    a, b = normalise(spark_rows), normalise(duck_rows)
+    if a == b:
+        return ""
+    from collections import Counter
+
+    ca, cb = Counter(map(repr, a)), Counter(map(repr, b))
+    only_a = list((ca - cb).elements())[:limit]
+    only_b = list((cb - ca).elements())[:limit]
+    return f"spark={len(a)} duckdb={len(b)}\n only spark: {only_a}\n only duckdb: {only_b}"
