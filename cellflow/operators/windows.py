@@ -151,3 +151,47 @@ def sms_burst_senders(cdrs: DataFrame, threshold: int = 20, window: str = WINDOW
     return grouped.where(F.col("sms_count") >= threshold).select(
         "fromNumber", F.col("w.start").alias("window_start"), "sms_count", "recipients"
     )
+
+
+def late_call_drops(
+    cdrs: DataFrame,
+    trigger_seconds: int = 60,
+    delay_seconds: int = 600,
+    window_seconds: int = 600,
+) -> DataFrame:
+    """Calls the windowed stream drops as late, for micro-batches cut every ``trigger_seconds`` of arrival.
+
+    Model of the stream: messages arriving in the same ``trigger_seconds``
+    interval form one micro-batch; after each batch the watermark becomes the
+    latest call time seen so far minus ``delay_seconds``.  A call is dropped
+    when its window had ended at or before the watermark that filters late
+    rows in its batch -- the watermark as of two data batches earlier, since
+    dropping lags window eviction by one batch.  The per-batch maxima form a
+    small table (one row per arrival interval), so the running maximum is
+    computed there and joined back.
+    """
+    from pyspark.sql import Window
+
+    from cellflow.functions.timeutil import window_start
+    from cellflow.operators.joins import bounded_broadcast
+
+    calls = cdrs.where((F.col("billingType") == "call") & F.col("eventDate").isNotNull()).select(
+        "*", F.floor(F.unix_micros("enqueued_time") / (trigger_seconds * 1_000_000)).alias("_batch")
+    )
+    per_batch = calls.groupBy("_batch").agg(F.max("eventDate").alias("_max"))
+    order = Window.orderBy("_batch")
+    marks = per_batch.select(
+        "_batch",
+        F.max("_max").over(order.rowsBetween(Window.unboundedPreceding, -2)).alias("_seen"),
+    ).select(
+        "_batch",
+        (F.col("_seen") - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
+    )
+    marks = bounded_broadcast(marks)
+    start = window_start("eventDate", window_seconds)
+    end = start + F.make_interval(secs=F.lit(window_seconds))
+    joined = calls.join(marks, "_batch").select(
+        "partition_id", "sequence_number", "towerId", "fromNumber", "toNumber", "eventDate", "enqueued_time",
+        start.alias("window_start"), end.alias("window_end"), "watermark",
+    )
+    return joined.where(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))

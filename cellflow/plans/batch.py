@@ -322,3 +322,32 @@ def dashboard_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dashboard record encoded as JSON text."""
     t = Tables(spark, data_dir)
     return dashboard.dashboard_payloads(dashboard.dashboard_rows(t.cdrs(), t.towers()))
+
+
+# ---- graph, segments, lateness ----------------------------------------------
+
+def call_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected communities of the call graph, labelled by their smallest number."""
+    from cellflow.operators.graph import call_edges, connected_components
+
+    return connected_components(call_edges(Tables(spark, data_dir).cdrs()))
+
+
+def caller_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link-ranking score of every number in the directed call graph."""
+    from cellflow.operators.graph import call_edges, link_rank
+
+    return link_rank(call_edges(Tables(spark, data_dir).cdrs()))
+
+
+def subscriber_usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed subscribers clustered into usage segments."""
+    from cellflow.operators.segments import subscriber_usage_segments as segments
+
+    t = Tables(spark, data_dir)
+    return segments(t.cdrs(), t.subscribers())
+
+
+def warm_late_call_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls a one-minute-trigger windowed stream would drop as arriving after the watermark."""
+    return windows.late_call_drops(Tables(spark, data_dir).cdrs())
