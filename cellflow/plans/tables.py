@@ -14,6 +14,19 @@ WEBSITES = "websites"
 SPECIALS = "dataspecials"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer partitions than the cluster has cores.
+
+    A feed delivered as a few large, unsplittable row groups would otherwise
+    be decoded by a few tasks.  A large table already scans into far more
+    partitions than cores, and is returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Lazy readers for the tables of ``data_dir`` (``<data_dir>/<name>.parquet``)."""
 
@@ -25,7 +38,7 @@ class Tables:
         return table_path(self.data_dir, name)
 
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, FEED)
+        return spread_small_scan(read_feed(self.spark, self.data_dir, FEED))
 
     def cdrs(self, keep: list[str] | None = None) -> DataFrame:
         """Decoded CDRs with their envelope columns."""
