@@ -18,16 +18,42 @@ from pyspark.sql import functions as F
 from cellflow.schemas import SPECIAL_COLUMNS, SUBSCRIBER_COLUMNS, TOWER_COLUMNS, WEBSITE_COLUMNS
 
 # Largest list, in rows, that is broadcast to every task; about 100 bytes per
-# row keeps a broadcast list well under Spark's 8 GB broadcast limit and
-# typically under 20 MB.
+# row keeps a broadcast list under about 20 MB.
 DEFAULT_BROADCAST_ROWS = 200_000
+# Lists whose planned on-disk size exceeds this are never counted or broadcast.
+DEFAULT_BROADCAST_SCAN_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only if it has at most ``max_rows`` rows."""
-    if df.isStreaming or max_rows <= 0:
+def planned_size_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate for ``df`` (file sizes for a plain scan); no job runs."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return None
+
+
+def bounded_broadcast(
+    df: DataFrame,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    bound_by: DataFrame | None = None,
+    max_scan_bytes: int = DEFAULT_BROADCAST_SCAN_BYTES,
+) -> DataFrame:
+    """Hint a broadcast of ``df`` only when it provably has at most ``max_rows`` rows.
+
+    The proof is a row count of ``bound_by`` (default ``df`` itself), a frame
+    with at least as many rows as ``df`` -- for an aggregated list, the raw
+    list it was aggregated from, which is counted without any shuffle.  The
+    count reads at most ``max_rows + 1`` rows and runs only when the
+    planner's size estimate is already small, so a large list costs no job
+    and simply takes a shuffle join.
+    """
+    source = df if bound_by is None else bound_by
+    if df.isStreaming or source.isStreaming or max_rows <= 0:
+        return df
+    estimate = planned_size_bytes(source)
+    if estimate is not None and estimate > max_scan_bytes:
         return df
-    rows = df.limit(max_rows + 1).count()
+    rows = source.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 
 
@@ -42,7 +68,7 @@ def _left_join(
 ) -> DataFrame:
     wanted = ([dim_key] if dim_key not in dim_columns else []) + dim_columns
     right = dim.select(*[F.col(c).alias(f"_d_{c}") for c in wanted])
-    right = bounded_broadcast(right, max_broadcast_rows)
+    right = bounded_broadcast(right, max_broadcast_rows, bound_by=dim)
     joined = facts.join(right, facts[fact_key] == right[f"_d_{dim_key}"], "left")
     out = [facts[c] for c in facts.columns]
     if keep_dim_key and dim_key not in dim_columns:

@@ -75,8 +75,9 @@ def duplicate_messages(feed: DataFrame) -> DataFrame:
     and ``messages - 1`` were resent by the producer.  Grouping on the body
     hash plus the body itself keeps equal bodies together exactly.
     """
-    per_message = feed.groupBy("body", "partition_id", "sequence_number").agg(F.count(F.lit(1)).alias("_rows"))
-    per_body = per_message.groupBy("body").agg(
+    keyed = feed.select(F.sha2(F.col("body"), 256).alias("_body_key"), "partition_id", "sequence_number")
+    per_message = keyed.groupBy("_body_key", "partition_id", "sequence_number").agg(F.count(F.lit(1)).alias("_rows"))
+    per_body = per_message.groupBy("_body_key").agg(
         F.sum("_rows").alias("copies"),
         F.count(F.lit(1)).alias("messages"),
         F.min(F.struct("partition_id", "sequence_number")).alias("_first"),

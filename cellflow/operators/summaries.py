@@ -87,14 +87,16 @@ def usage_aggregates(
         F.sum("bytes").alias("_bytes"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    mult = bounded_broadcast(subscriber_multiplicity(subscribers), max_broadcast_rows)
+    mult = bounded_broadcast(subscriber_multiplicity(subscribers), max_broadcast_rows, bound_by=subscribers)
     grouped = grouped.join(mult, grouped["fromNumber"] == mult["SubscriberNumber"], "left").drop(
         "SubscriberNumber"
     )
     m = F.coalesce(F.col("_sub_rows"), F.lit(1))
 
     if specials is not None and "data" in kinds:
-        rates = bounded_broadcast(offer_rates(specials).withColumnRenamed("uri", "_offer_uri"), max_broadcast_rows)
+        rates = bounded_broadcast(
+            offer_rates(specials).withColumnRenamed("uri", "_offer_uri"), max_broadcast_rows, bound_by=specials
+        )
         grouped = grouped.join(rates, grouped["uri"] == rates["_offer_uri"], "left").drop("_offer_uri")
     else:
         grouped = grouped.select(

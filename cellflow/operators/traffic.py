@@ -37,7 +37,7 @@ def _per_tower_then_dim(
     """
     partial = cdrs.groupBy("towerId").agg(*[agg.alias(f"_p_{n}") for n, (agg, _) in measures.items()])
     tw = bounded_broadcast(
-        towers.select(F.col("towerId").alias("_t_id"), F.col(dim_col).alias("_t_dim")), max_broadcast_rows
+        towers.select(F.col("towerId").alias("_t_id"), F.col(dim_col).alias("_t_dim")), max_broadcast_rows, bound_by=towers
     )
     joined = partial.join(tw, partial["towerId"] == tw["_t_id"], "left")
     return joined.groupBy(F.col("_t_dim").alias(dim_col)).agg(

@@ -57,6 +57,7 @@ def subscriber_segment_usage(
     subs = bounded_broadcast(
         subscribers.where(F.col("SubscriberNumber").isNotNull()).select("SubscriberNumber", "Segment", "Plan"),
         max_broadcast_rows,
+        bound_by=subscribers,
     )
     joined = per_caller.join(subs, per_caller["fromNumber"] == subs["SubscriberNumber"], "left")
     return joined.groupBy("Segment", "Plan").agg(
@@ -72,9 +73,7 @@ def website_category_usage(
 ) -> DataFrame:
     """Data rows, bytes and distinct users per website category (NULL a group)."""
     data = cdrs.where(F.col("billingType") == "data").select("uri", "fromNumber", "bytes")
-    sites = bounded_broadcast(
-        websites.select(F.col("uri").alias("_w_uri"), "Category"), max_broadcast_rows
-    )
+    sites = bounded_broadcast(websites.select(F.col("uri").alias("_w_uri"), "Category"), max_broadcast_rows)
     joined = data.join(sites, data["uri"] == sites["_w_uri"], "left")
     return joined.groupBy("Category").agg(
         F.count(F.lit(1)).alias("data_rows"),

@@ -64,7 +64,7 @@ def windowed_call_summary_keyed(
             F.max("eventDate").alias("last_call"),
             F.sum("duration").alias("_duration"),
         )
-        mult = bounded_broadcast(mult, max_broadcast_rows)
+        mult = bounded_broadcast(mult, max_broadcast_rows, bound_by=subscribers)
         grouped = grouped.join(mult, grouped["fromNumber"] == mult["SubscriberNumber"], "left").select(
             "towerId",
             "fromNumber",
@@ -187,7 +187,7 @@ def late_call_drops(
         "_batch",
         (F.col("_seen") - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
     )
-    marks = bounded_broadcast(marks)
+    marks = bounded_broadcast(marks, bound_by=per_batch)
     start = window_start("eventDate", window_seconds)
     end = start + F.make_interval(secs=F.lit(window_seconds))
     joined = calls.join(marks, "_batch").select(

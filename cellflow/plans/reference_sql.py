@@ -26,8 +26,13 @@ def _strip_comments(text: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB query for job ``name``."""
+    return compose((SQL_DIR / f"{name}.sql").read_text())
+
+
+def compose(query: str) -> str:
+    """Prefix a query over ``decoded``/``decoded_feed`` with the decoding step."""
     decoder = _strip_comments((SQL_DIR / f"{_DECODER}.sql").read_text())
-    body = _strip_comments((SQL_DIR / f"{name}.sql").read_text())
+    body = _strip_comments(query)
     prefix = (
         f"WITH decoded_feed AS (\n{decoder}\n),\n"
         "decoded AS (SELECT * EXCLUDE (body) FROM decoded_feed)"
