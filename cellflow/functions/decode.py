@@ -14,7 +14,9 @@ Rules, all enforced by the JSON reader and one strict time conversion:
   integers only; ``cost`` accepts any JSON number;
 * ``eventDate`` accepts ISO-8601 date-time text (``T`` or a space between
   date and time); ``Z`` or an offset is converted to UTC, no zone means UTC,
-  and fractions past microseconds are truncated.
+  and fractions past microseconds are truncated;
+* the JSON reader stops after the first value, so a body must also end with
+  the object's closing brace (JSON white space aside) to count as a record.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ ISO_DATETIME_PATTERN = (
     r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# A JSON object body ends with its closing brace, optionally followed by JSON white space.
+OBJECT_END_PATTERN = r"\}[ \t\n\r]*$"
 
 # Options for the JSON reader: any time text it converts is read as UTC.
 JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
@@ -57,7 +61,8 @@ def decode_cdrs(feed: DataFrame, keep: list[str] | None = None, body: str = "bod
     sequence_number, enqueued_time).  Works on batch and streaming frames.
     """
     keep = ENVELOPE_COLUMNS if keep is None else keep
-    record = F.from_json(decode_body(body), CDR_WIRE_SCHEMA, JSON_OPTIONS)
+    text = decode_body(body)
+    record = F.when(text.rlike(OBJECT_END_PATTERN), F.from_json(text, CDR_WIRE_SCHEMA, JSON_OPTIONS))
     parsed = feed.select(*keep, record.alias("_cdr"))
     fields = [
         parse_event_time(F.col("_cdr.eventDate")).alias("eventDate")

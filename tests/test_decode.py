@@ -72,6 +72,9 @@ ODD_BODIES = [
     b'{"eventDate":1700000000}',
     b'{"eventDate":"2026-03-02T10:00:00-05:00","imei":null,"cellSector":3}',
     b'{"type":"heartbeat","seq":4}',
+    b'{"towerId":"A","billingType":"call"} trailing text',
+    b'{"towerId":"B"}\n\t ',
+    b'  {"towerId":"C","port":443}',
 ]
 
 
