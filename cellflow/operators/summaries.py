@@ -36,6 +36,11 @@ def _null(name: str, dtype) -> Column:
     return F.lit(None).cast(dtype).alias(name)
 
 
+def of_billing_type(cdrs: DataFrame, kind: str) -> DataFrame:
+    """Rows whose billing type is exactly ``kind`` (case and spaces matter)."""
+    return cdrs.where(F.col("billingType") == kind)
+
+
 def subscriber_multiplicity(subscribers: DataFrame) -> DataFrame:
     """``SubscriberNumber -> rows listed``; unlisted numbers count once."""
     return key_multiplicity(subscribers, "SubscriberNumber", "_sub_rows")
