@@ -33,8 +33,8 @@ ISO_DATETIME_PATTERN = (
     r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-# A JSON object body ends with its closing brace, optionally followed by JSON white space.
-OBJECT_END_PATTERN = r"\}[ \t\n\r]*$"
+# JSON white space, stripped before checking that a body ends with the object's closing brace.
+JSON_WHITESPACE = " \t\n\r"
 
 # Options for the JSON reader: any time text it converts is read as UTC.
 JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
@@ -62,7 +62,8 @@ def decode_cdrs(feed: DataFrame, keep: list[str] | None = None, body: str = "bod
     """
     keep = ENVELOPE_COLUMNS if keep is None else keep
     text = decode_body(body)
-    record = F.when(text.rlike(OBJECT_END_PATTERN), F.from_json(text, CDR_WIRE_SCHEMA, JSON_OPTIONS))
+    ends_object = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
+    record = F.when(ends_object, F.from_json(text, CDR_WIRE_SCHEMA, JSON_OPTIONS))
     parsed = feed.select(*keep, record.alias("_cdr"))
     fields = [
         parse_event_time(F.col("_cdr.eventDate")).alias("eventDate")
