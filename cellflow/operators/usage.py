@@ -196,9 +196,11 @@ def subscriber_tower_transitions(cdrs: DataFrame, bucket_seconds: int = 600) ->
     partition_id, sequence_number); a transition is a consecutive pair whose
     towers differ.  To keep a number with a huge share of the feed from
     landing in one task, records are ordered within (number, time bucket)
-    partitions, and the pair spanning two consecutive non-empty buckets of a
-    number is rebuilt from each bucket's first and last record -- one small
-    row per (number, bucket).
+    partitions (one sort gives each record's previous and next tower), and the
+    pair spanning two consecutive non-empty buckets of a number is rebuilt
+    from each bucket's first and last record -- one small row per (number,
+    bucket).  Both parts come from the same window pass, so the feed is
+    shuffled once.
     """
     order = ["eventDate", "enqueued_time", "partition_id", "sequence_number"]
     rows = cdrs.where(
@@ -209,21 +211,25 @@ def subscriber_tower_transitions(cdrs: DataFrame, bucket_seconds: int = 600) ->
         *order,
         F.floor(F.unix_micros("eventDate") / (bucket_seconds * 1_000_000)).alias("_bucket"),
     )
+    # One sort per (number, bucket): the previous and next tower of every record.
     in_bucket = Window.partitionBy("fromNumber", "_bucket").orderBy(*order)
-    with_prev = rows.select(
-        "fromNumber", "_bucket", "towerId", *order, F.lag("towerId").over(in_bucket).alias("_prev")
+    ordered = rows.select(
+        "fromNumber",
+        "_bucket",
+        "towerId",
+        F.lag("towerId").over(in_bucket).alias("_prev"),
+        F.lead("towerId").over(in_bucket).alias("_next"),
     )
-    inner = with_prev.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("towerId"))).select(
+    inner = ordered.where(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("towerId"))).select(
         F.col("_prev").alias("from_tower"), F.col("towerId").alias("to_tower"), "fromNumber"
     )
-    key = F.struct(*order, "towerId")
-    edges = rows.groupBy("fromNumber", "_bucket").agg(
-        F.min(key).alias("_head"), F.max(key).alias("_tail")
+    # First and last tower of each non-empty bucket, then the move across consecutive buckets.
+    edges = ordered.where(F.col("_prev").isNull() | F.col("_next").isNull()).groupBy("fromNumber", "_bucket").agg(
+        F.max(F.when(F.col("_prev").isNull(), F.col("towerId"))).alias("_head"),
+        F.max(F.when(F.col("_next").isNull(), F.col("towerId"))).alias("_tail"),
     )
     across = Window.partitionBy("fromNumber").orderBy("_bucket")
-    linked = edges.select(
-        "fromNumber", F.col("_head.towerId").alias("to_tower"), F.lag("_tail.towerId").over(across).alias("from_tower")
-    )
+    linked = edges.select("fromNumber", F.col("_head").alias("to_tower"), F.lag("_tail").over(across).alias("from_tower"))
     boundary = linked.where(F.col("from_tower").isNotNull() & (F.col("from_tower") != F.col("to_tower"))).select(
         "from_tower", "to_tower", "fromNumber"
     )
