@@ -33,16 +33,39 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else sorted(s.getPath().toString() for s in statuses)
 
 
+_CONTEXTS: dict = {}
+
+
+def _file_context(spark: SparkSession, path):
+    """One Hadoop FileContext per filesystem (scheme and authority), reused across renames."""
+    uri = path.toUri()
+    key = (id(spark.sparkContext), uri.getScheme(), uri.getAuthority())
+    if key not in _CONTEXTS:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        _CONTEXTS[key] = _jvm(spark).org.apache.hadoop.fs.FileContext.getFileContext(uri, conf)
+    return _CONTEXTS[key]
+
+
 def rename_over(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename ``src`` to ``dst`` in one step, replacing an existing ``dst``."""
-    jvm = _jvm(spark)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Rename ``src`` to ``dst`` in one step, replacing an existing ``dst``.
+
+    A plain rename is tried first (it succeeds whenever ``dst`` is new, and
+    replaces it on POSIX file systems); stores that refuse to rename onto an
+    existing file get the overwriting rename of the FileContext API.
+    """
     src_p, dst_p = _path(spark, src), _path(spark, dst)
-    _fs(spark, dst).mkdirs(dst_p.getParent())
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst_p.toUri(), conf)
+    fs = _fs(spark, dst)
+    if fs.rename(src_p, dst_p):
+        return
+    parent = dst_p.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
+        if fs.rename(src_p, dst_p):
+            return
+    jvm = _jvm(spark)
     options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(src_p, dst_p, options)
+    _file_context(spark, dst_p).rename(src_p, dst_p, options)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
