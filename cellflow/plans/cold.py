@@ -65,6 +65,28 @@ def publish_hourly_summary(
     return publish_single_file(spark, summary, target, staging_folder(out_root, label))
 
 
+def publish_hourly_summary_from_archive(
+    spark: SparkSession,
+    capture_root: str,
+    namespace: str,
+    feed_name: str,
+    subscribers: DataFrame,
+    specials: DataFrame,
+    instant,
+    out_root: str,
+) -> str:
+    """The hourly job over the capture archive: scan only the hour's Avro folder, summarise, publish.
+
+    Fails when the hour's folder is missing or empty.  Returns the published file.
+    """
+    hour = truncate_to_hour(instant)
+    rows = read_capture_hour(spark, hour, root=capture_root, namespace=namespace, feed=feed_name)
+    summary = stamp_hour(subscriber_summary(decode_cdrs(rows), subscribers, specials), hour)
+    label = hour_label(hour)
+    target = f"{out_root.rstrip('/')}/{label}{CONSOLIDATED_SUFFIX}"
+    return publish_single_file(spark, summary, target, staging_folder(out_root, label))
+
+
 def all_hours_summary(feed: DataFrame, subscribers: DataFrame, specials: DataFrame) -> DataFrame:
     """Every arrival hour's subscriber summary in one job; rows are never merged across hours."""
     cdrs = decode_cdrs(feed).select(*utc_hour_parts("enqueued_time"), "*")

@@ -75,6 +75,43 @@ def dedup_stream(
     return _start(decoded.writeStream.format("parquet").option("path", out).outputMode("append"), trigger, checkpoint)
 
 
+def write_documents(
+    docs: DataFrame,
+    out: str,
+    checkpoint: str,
+    fmt: str = "json",
+    options: dict[str, str] | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append a stream of documents to a document sink (a JSON folder by default).
+
+    ``fmt`` and ``options`` select another sink format, for example a
+    document-store connector installed on the cluster.
+    """
+    writer = docs.writeStream.format(fmt).options(**(options or {})).outputMode("append")
+    if fmt in ("json", "parquet", "csv", "orc", "text"):
+        writer = writer.option("path", out)
+    return _start(writer, trigger, checkpoint)
+
+
+def live_table(result: DataFrame, name: str, checkpoint: str, output_mode: str = "complete",
+               trigger: dict | None = None) -> StreamingQuery:
+    """Keep a small streaming result queryable as ``spark.table(name)`` (in driver memory).
+
+    For results bounded by a small key set only, such as totals per tower name.
+    """
+    writer = result.writeStream.format("memory").outputMode(output_mode)
+    return _start(writer, trigger, checkpoint, name)
+
+
+def tower_totals(feed: DataFrame, towers: DataFrame) -> DataFrame:
+    """Streaming total bytes and event count per tower name (state: one row per name)."""
+    enriched = joins.with_towers(decode_cdrs(feed, keep=[]), towers)
+    return enriched.groupBy("Name").agg(
+        F.sum("bytes").cast("long").alias("total_bytes"), F.count(F.lit(1)).alias("event_count")
+    ).select("total_bytes", "event_count", "Name")
+
+
 def live_tower_traffic(
     feed: DataFrame,
     towers: DataFrame,
@@ -88,10 +125,7 @@ def live_tower_traffic(
     current totals replace the Parquet table at ``table``, which any batch
     reader can query.
     """
-    enriched = joins.with_towers(decode_cdrs(feed, keep=[]), towers)
-    totals = enriched.groupBy("Name").agg(
-        F.sum("bytes").cast("long").alias("total_bytes"), F.count(F.lit(1)).alias("event_count")
-    ).select("total_bytes", "event_count", "Name")
+    totals = tower_totals(feed, towers)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
@@ -118,7 +152,7 @@ def warm_call_windows(
     keyed = windows.windowed_call_summary_keyed(cdrs, subscribers, window)
     tz = feed.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     docs = windows.to_window_documents(keyed, tz)
-    return _start(docs.writeStream.format("json").option("path", out).outputMode("append"), trigger, checkpoint)
+    return write_documents(docs, out, checkpoint, trigger=trigger)
 
 
 WINDOW_DOCUMENT_KEY = ["towerId", "window_start", "subscriberid", "callednumber"]
@@ -190,6 +224,9 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 __all__ = [
+    "write_documents",
+    "live_table",
+    "tower_totals",
     "decode_stream",
     "enriched_stream",
     "dedup_stream",

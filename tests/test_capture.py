@@ -1,5 +1,7 @@
 """The hourly capture archive: Avro files in yyyy/MM/dd/HH/<namespace>/<feed>/*/*/ folders."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,3 +36,21 @@ def test_empty_hour_of_a_table_fails(spark, data_root):
 
 def test_instant_truncates_to_utc_hour():
     assert truncate_to_hour("2026-03-02T13:25:00+02:00").isoformat() == "2026-03-02T11:00:00+00:00"
+
+
+def test_hourly_job_over_the_archive(spark, data_root, scratch):
+    from cellflow.plans import cold
+    from cellflow.plans.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    feed = t.feed()
+    hour = cold.earliest_arrival_hour(feed)
+    rows = feed.where((F.col("enqueued_time") >= F.lit(hour)) & (F.col("enqueued_time") < F.lit(hour + timedelta(hours=1))))
+    folder = capture_hour_glob(f"{scratch}/archive", hour, "ns", "towerfeed").replace("/*/*/*.avro", "/0/0")
+    rows.write.format(AVRO).save(folder)
+    path = cold.publish_hourly_summary_from_archive(
+        spark, f"{scratch}/archive", "ns", "towerfeed", t.subscribers(), t.specials(), hour, f"{scratch}/out")
+    from_archive = spark.read.parquet(path)
+    from_table = cold.hourly_summary(feed, t.subscribers(), t.specials(), hour)
+    assert from_archive.count() == from_table.count()
+    assert from_archive.exceptAll(from_table).count() == 0

@@ -94,3 +94,14 @@ def test_stream_started_at_a_time_skips_earlier_messages(spark, scratch, data_ro
     jobs.run_to_end(jobs.decode_stream(read_event_stream(spark, feed_path, start_time=start), f"{scratch}/out",
                                        f"{scratch}/ck"))
     assert spark.read.parquet(f"{scratch}/out").count() == feed.where(F.col("enqueued_time") >= start).count()
+
+
+def test_live_table_in_memory(spark, scratch, data_root):
+    feed_path = f"{data_root}/sf0.001/cdr_feed.parquet"
+    towers = spark.read.parquet(f"{data_root}/sf0.001/towers.parquet")
+    totals = jobs.tower_totals(read_event_stream(spark, feed_path), towers)
+    jobs.run_to_end(jobs.live_table(totals, "tower_totals_live", f"{scratch}/ck"))
+    got = sorted(tuple(r) for r in spark.table("tower_totals_live").fillna("").collect())
+    want = sorted(tuple(r) for r in traffic.tower_traffic(decode_cdrs(spark.read.parquet(feed_path)), towers)
+                  .fillna("").collect())
+    assert got == want
