@@ -40,6 +40,9 @@ def subscriber_usage_segments(cdrs: DataFrame, subscribers: DataFrame, k: int =
     features = usage_features(cdrs, subscribers)
     logged = features.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"_l_{c}") for c in FEATURES])
     vector = VectorAssembler(inputCols=[f"_l_{c}" for c in FEATURES], outputCol="_raw").transform(logged)
+    # k-means passes over its input many times: cut the lineage (decode, aggregation, join) once,
+    # into the shared checkpoint folder, so each pass reads the small feature table.
+    vector = vector.checkpoint()
     scaled = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True).fit(vector).transform(vector)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="usage_segment").fit(scaled)
     return model.transform(scaled).select(
