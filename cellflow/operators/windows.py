@@ -38,42 +38,30 @@ def windowed_call_summary_keyed(
     Carries the tower and window bounds, so every row has a stable key
     (towerId, window_start, subscriberid, callednumber) for keyed sinks.
 
-    In batch the calls are aggregated first and the per-caller multiplicity is
-    applied to the aggregates; a stream weights each call before its stateful
-    aggregation instead, since a stream-static join is only allowed there.
+    Calls are aggregated first and the per-caller multiplicity is applied to
+    the aggregates, so on a stream the join touches only the windows being
+    emitted, not every call.  A stream's multiplicity table is checkpointed
+    once at start instead of being re-aggregated every micro-batch.
     """
     calls = cdrs.where((F.col("billingType") == "call") & F.col("eventDate").isNotNull())
+    grouped = calls.groupBy("towerId", "fromNumber", "toNumber", F.window("eventDate", window).alias("w")).agg(
+        F.min("eventDate").alias("first_call"),
+        F.max("eventDate").alias("last_call"),
+        F.sum("duration").alias("_duration"),
+    )
     mult = subscriber_multiplicity(subscribers)
-    keys = ["towerId", "fromNumber", "toNumber", F.window("eventDate", window).alias("w")]
     if calls.isStreaming:
-        weighted = calls.join(mult, calls["fromNumber"] == mult["SubscriberNumber"], "left").select(
-            "towerId",
-            "fromNumber",
-            "toNumber",
-            "eventDate",
-            (F.col("duration") * F.coalesce(F.col("_sub_rows"), F.lit(1))).alias("_duration"),
-        )
-        grouped = weighted.groupBy(*keys).agg(
-            F.min("eventDate").alias("first_call"),
-            F.max("eventDate").alias("last_call"),
-            F.sum("_duration").cast("long").alias("callduration"),
-        )
-    else:
-        grouped = calls.groupBy(*keys).agg(
-            F.min("eventDate").alias("first_call"),
-            F.max("eventDate").alias("last_call"),
-            F.sum("duration").alias("_duration"),
-        )
-        mult = bounded_broadcast(mult, max_broadcast_rows, bound_by=subscribers)
-        grouped = grouped.join(mult, grouped["fromNumber"] == mult["SubscriberNumber"], "left").select(
-            "towerId",
-            "fromNumber",
-            "toNumber",
-            "w",
-            "first_call",
-            "last_call",
-            (F.col("_duration") * F.coalesce(F.col("_sub_rows"), F.lit(1))).cast("long").alias("callduration"),
-        )
+        mult = mult.checkpoint()
+    mult = bounded_broadcast(mult, max_broadcast_rows, bound_by=subscribers)
+    grouped = grouped.join(mult, grouped["fromNumber"] == mult["SubscriberNumber"], "left").select(
+        "towerId",
+        "fromNumber",
+        "toNumber",
+        "w",
+        "first_call",
+        "last_call",
+        (F.col("_duration") * F.coalesce(F.col("_sub_rows"), F.lit(1))).cast("long").alias("callduration"),
+    )
     return grouped.select(
         "towerId",
         F.col("w.start").alias("window_start"),
