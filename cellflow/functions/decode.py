@@ -36,8 +36,10 @@ ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
 # JSON white space, stripped before checking that a body ends with the object's closing brace.
 JSON_WHITESPACE = " \t\n\r"
 
-# Options for the JSON reader: any time text it converts is read as UTC.
-JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# Reader options: none.  The defaults (permissive parsing) are what decoding needs; event time
+# is read as text and converted separately, so no time zone option applies.  Without options the
+# optimizer can prune the parsed schema to the fields a job reads.
+JSON_OPTIONS: dict[str, str] = {}
 
 
 def decode_body(column: str = "body") -> Column:
