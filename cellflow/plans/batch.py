@@ -8,7 +8,6 @@ the JSON reader to the fields it uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellflow.operators import approx, dashboard, joins, quality, summaries, traffic, usage, windows
 from cellflow.plans.tables import Tables

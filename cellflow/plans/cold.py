@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.functions.decode import decode_cdrs
-from cellflow.functions.timeutil import utc_hour_parts, utc_hour_start
+from cellflow.functions.timeutil import utc_hour_parts
 from cellflow.operators.summaries import stamp_hour, subscriber_summary
 from cellflow.plans.tables import Tables
 from cellflow.schemas import DECODED_COLUMNS, HOUR_COLUMNS, SUMMARY_COLUMNS

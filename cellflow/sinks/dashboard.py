@@ -45,7 +45,10 @@ class FolderSender:
     """Deliver batches as JSON-lines files into a folder (for replay, audit and tests).
 
     Each request becomes one new file, written under a temporary name and
-    renamed into place, so a reader never sees half a request.
+    renamed into place, so a reader never sees half a request.  Executors
+    write with plain file I/O, so on a cluster the folder must be a mount
+    every executor shares; the ``outbox`` option of the hot-path job writes
+    through Spark instead and works on any file system.
     """
 
     def __init__(self, folder: str):
