@@ -7,8 +7,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC rendering, adaptive execution with runtime
-# skew splitting of sort-merge joins, and Arrow for the few pandas steps.
+# skew splitting of sort-merge joins, Arrow for the few pandas steps, and
+# RocksDB for streaming state (window and deduplication state kept on local
+# disk with snapshots in the checkpoint, instead of on the JVM heap).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
