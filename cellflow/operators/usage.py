@@ -177,9 +177,9 @@ def multi_handset_subscribers(cdrs: DataFrame) -> DataFrame:
 
 def inactive_subscribers(cdrs: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Listed numbers that neither made nor received any record in the feed."""
+    # Both parties of every record in one pass over the feed.
     seen = (
-        cdrs.select(F.col("fromNumber").alias("number"))
-        .union(cdrs.select(F.col("toNumber").alias("number")))
+        cdrs.select(F.explode(F.array("fromNumber", "toNumber")).alias("number"))
         .where(F.col("number").isNotNull())
         .distinct()
     )

@@ -101,8 +101,11 @@ def write_hour_partitions(df: DataFrame, table_root: str, partition_columns: lis
     partition in at commit; callers must not pass an empty frame for an hour
     that should be emptied (the hourly jobs fail on an empty hour instead).
     """
+    # Rebalance by the partition columns: few files per hour, while adaptive
+    # execution splits an hour holding a large share of the rows over tasks.
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .parquet(table_root)
