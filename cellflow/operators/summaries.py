@@ -1,6 +1,6 @@
 """Usage summaries per subscriber: calls, messages and priced data.
 
-Semantics (kept from the original SQL summaries):
+Semantics:
 
 * only billing types exactly ``call``, ``sms`` and ``data`` are summarised;
 * a CDR counts once per subscriber-list row whose number equals its caller

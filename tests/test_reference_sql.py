@@ -4,7 +4,7 @@ smallest table set and on the table set with nulls, repeats and repeated keys.""
 import pytest
 
 from cellflow.plans import batch, cold, reference_sql, streams
-from oracle import diff, duckdb_connection
+from sqlcheck import diff, duckdb_connection
 
 JOBS = {}
 for module in (batch, cold, streams):

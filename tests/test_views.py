@@ -3,7 +3,7 @@
 from cellflow.functions.decode import decode_cdrs
 from cellflow.operators import summaries
 from cellflow.plans.views import register_summary_views
-from oracle import normalise
+from sqlcheck import normalise
 
 
 def test_views_match_operators(spark, data_root):
