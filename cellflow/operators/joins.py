@@ -27,9 +27,18 @@ DEFAULT_BROADCAST_SCAN_BYTES = 64 * 1024 * 1024
 def planned_size_bytes(df: DataFrame) -> int | None:
     """The optimizer's size estimate for ``df`` (file sizes for a plain scan); no job runs."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     except Exception:
         return None
+    return int(size if isinstance(size, int) else str(size.toString()))
+
+
+def _auto_broadcast_bytes(df: DataFrame) -> int:
+    """Spark's own broadcast threshold in bytes (-1 when automatic broadcasts are off)."""
+    value = str(df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    if value.startswith("-"):
+        return -1
+    return int(df.sparkSession.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(value))
 
 
 def bounded_broadcast(
@@ -40,19 +49,25 @@ def bounded_broadcast(
 ) -> DataFrame:
     """Hint a broadcast of ``df`` only when it provably has at most ``max_rows`` rows.
 
-    The proof is a row count of ``bound_by`` (default ``df`` itself), a frame
+    Lists the planner already sizes under ``spark.sql.autoBroadcastJoinThreshold``
+    are left to Spark, which broadcasts them by that size check.  Above it,
+    the proof is a row count of ``bound_by`` (default ``df`` itself), a frame
     with at least as many rows as ``df`` -- for an aggregated list, the raw
     list it was aggregated from, which is counted without any shuffle.  The
     count reads at most ``max_rows + 1`` rows and runs only when the
-    planner's size estimate is already small, so a large list costs no job
-    and simply takes a shuffle join.
+    planner's size estimate is under ``max_scan_bytes``, so a large list
+    costs no job and simply takes a shuffle join.
     """
     source = df if bound_by is None else bound_by
     if df.isStreaming or source.isStreaming or max_rows <= 0:
         return df
     estimate = planned_size_bytes(source)
-    if estimate is not None and estimate > max_scan_bytes:
-        return df
+    if estimate is not None:
+        auto = _auto_broadcast_bytes(df)
+        if 0 <= estimate <= auto:
+            return df
+        if estimate > max_scan_bytes:
+            return df
     rows = source.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 

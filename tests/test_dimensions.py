@@ -18,11 +18,23 @@ def test_multiline_json_and_parquet_give_the_same_list(spark, data_root, scratch
 
 
 def test_broadcast_only_when_proven_small(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    hinted = bounded_broadcast(small, max_rows=10)
-    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
-    assert bounded_broadcast(big, max_rows=10) is big
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = spark.range(10)
+        big = spark.range(1000)
+        hinted = bounded_broadcast(small, max_rows=10)
+        assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+        assert bounded_broadcast(big, max_rows=10) is big
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_tiny_lists_are_left_to_the_planner(spark, data_root):
+    towers = spark.read.parquet(f"{data_root}/sf0.001/towers.parquet")
+    assert bounded_broadcast(towers) is towers
+    cdrs = spark.createDataFrame([("T1",)], "towerId string")
+    plan = with_towers(cdrs, towers)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
 
 
 def test_duplicate_tower_rows_multiply(spark):
