@@ -50,7 +50,7 @@ def windowed_call_summary_keyed(
         F.sum("duration").alias("_duration"),
     )
     mult = subscriber_multiplicity(subscribers)
-    if calls.isStreaming:
+    if calls.isStreaming and mult.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         mult = mult.checkpoint()
     mult = bounded_broadcast(mult, max_broadcast_rows, bound_by=subscribers)
     grouped = grouped.join(mult, grouped["fromNumber"] == mult["SubscriberNumber"], "left").select(
