@@ -14,11 +14,6 @@ for module in (batch, cold, streams):
             JOBS[name] = job
 JOBS["capture_hour_cdrs"] = cold.capture_hour_cdrs_job
 
-SLOW = {"warm_call_windows", "window_documents_upsert", "tower_window_traffic", "decode_cdr_stream",
-        "dedup_cdr_stream", "enriched_cdr_stream", "live_tower_traffic", "live_traffic_resume_after_stop",
-        "tower_traffic_since_time"}
-
-
 def test_every_reference_sql_has_a_job():
     assert set(reference_sql.available()) == set(JOBS)
 
@@ -26,8 +21,6 @@ def test_every_reference_sql_has_a_job():
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, data_root, table_set, name):
-    if table_set == "odd" and name in SLOW:
-        pytest.skip("streaming runs are covered on the smallest table set")
     data_dir = f"{data_root}/{table_set}"
     con = duckdb_connection(data_dir)
     expected = con.execute(reference_sql.reference_sql(name)).fetchall()
