@@ -60,6 +60,36 @@ def validate_cdrs(decoded: DataFrame, keep_body: bool = False) -> DataFrame:
     )
 
 
+ROUTE_COLUMN = "route"
+CLEAN_ROUTE = "clean"
+QUARANTINE_ROUTE = "quarantine"
+
+
+def write_validated(decoded_with_body: DataFrame, root: str) -> tuple[str, str]:
+    """Route every record in one pass: valid ones to a clean table, failures to quarantine.
+
+    ``decoded_with_body`` is the decoded feed carrying the raw ``body``.  One
+    write partitioned by route produces ``<root>/route=clean`` (decoded
+    records) and ``<root>/route=quarantine`` (raw body and reason); the body
+    is kept only for quarantined rows.  Returns the two folders.
+    """
+    reason = validation_reason()
+    routed = decoded_with_body.select(
+        *DECODED_COLUMNS,
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("body")).alias("body"),
+        F.when(reason.isNull(), F.lit(CLEAN_ROUTE)).otherwise(F.lit(QUARANTINE_ROUTE)).alias(ROUTE_COLUMN),
+    )
+    routed.write.mode("errorifexists").partitionBy(ROUTE_COLUMN).parquet(root)
+    return f"{root}/{ROUTE_COLUMN}={CLEAN_ROUTE}", f"{root}/{ROUTE_COLUMN}={QUARANTINE_ROUTE}"
+
+
+def write_quarantine(decoded_with_body: DataFrame, folder: str) -> str:
+    """Write the messages that gave no CDR field, raw bytes kept, to their own folder."""
+    quarantine_malformed(decoded_with_body).write.mode("errorifexists").parquet(folder)
+    return folder
+
+
 def quarantine_malformed(decoded_with_body: DataFrame) -> DataFrame:
     """Messages whose body gave no CDR field at all, with their raw bytes."""
     return decoded_with_body.where(is_undecodable()).select(

@@ -8,9 +8,12 @@ the JSON reader to the fields it uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellflow.operators import approx, dashboard, joins, quality, summaries, traffic, usage, windows
 from cellflow.plans.tables import Tables
+from cellflow.schemas import ENVELOPE_COLUMNS
+from cellflow.session import new_work_dir
 
 
 # ---- decoding and enrichment ------------------------------------------------
@@ -221,14 +224,22 @@ def reciprocal_call_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- quality ----------------------------------------------------------------
 
 def validate_cdrs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its validity and first failing rule."""
-    return quality.validate_cdrs(Tables(spark, data_dir).cdrs())
+    """Every message with its validity and first failing rule, after routing it to a clean or quarantine folder."""
+    t = Tables(spark, data_dir)
+    root = new_work_dir(spark, "validated")
+    clean, quarantined = quality.write_validated(t.cdrs(keep=ENVELOPE_COLUMNS + ["body"]), root)
+    columns = ["partition_id", "sequence_number", "enqueued_time"]
+    return (
+        spark.read.parquet(clean).select(*columns, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
+        .unionByName(spark.read.parquet(quarantined).select(*columns, F.lit(False).alias("valid"), "reason"))
+    )
 
 
 def quarantine_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages that decode into no CDR field, with raw bytes."""
+    """Messages that decode into no CDR field, written with raw bytes to their own folder and read back."""
     t = Tables(spark, data_dir)
-    return quality.quarantine_malformed(t.cdrs(keep=["partition_id", "sequence_number", "enqueued_time", "body"]))
+    folder = quality.write_quarantine(t.cdrs(keep=ENVELOPE_COLUMNS + ["body"]), new_work_dir(spark, "quarantine"))
+    return spark.read.parquet(folder)
 
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,3 +54,18 @@ def test_hourly_job_over_the_archive(spark, data_root, scratch):
     from_table = cold.hourly_summary(feed, t.subscribers(), t.specials(), hour)
     assert from_archive.count() == from_table.count()
     assert from_archive.exceptAll(from_table).count() == 0
+
+
+def test_validation_routes_every_record_once(spark, data_root, scratch):
+    from cellflow.functions.decode import decode_cdrs
+    from cellflow.operators.quality import validate_cdrs, write_validated
+
+    feed = spark.read.parquet(f"{data_root}/odd/cdr_feed.parquet")
+    decoded = decode_cdrs(feed, keep=["partition_id", "sequence_number", "enqueued_time", "body"])
+    clean, quarantined = write_validated(decoded, f"{scratch}/routed")
+    c, q = spark.read.parquet(clean), spark.read.parquet(quarantined)
+    assert c.count() + q.count() == feed.count()
+    assert c.where(F.col("body").isNotNull()).count() == 0
+    assert q.where(F.col("body").isNull() | F.col("reason").isNull()).count() == 0
+    reasons = {r.reason: r["count"] for r in validate_cdrs(decoded).where("NOT valid").groupBy("reason").count().collect()}
+    assert reasons == {r.reason: r["count"] for r in q.groupBy("reason").count().collect()}
