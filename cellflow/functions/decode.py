@@ -9,7 +9,8 @@ Rules, all enforced by the JSON reader and one strict time conversion:
 
 * a field is read only from a key of exactly its name (case matters);
 * strings keep their exact text, and a JSON number in a string field becomes
-  its decimal text;
+  its text as written (the reader's own rendering of a float, such as
+  ``1.0E7`` for ``10000000.0``, is replaced by the written text);
 * ``duration``, ``bytes``, ``protocol`` and ``port`` accept 32-bit JSON
   integers only; ``cost`` accepts any JSON number;
 * ``eventDate`` accepts ISO-8601 date-time text (``T`` or a space between
@@ -33,6 +34,26 @@ ISO_DATETIME_PATTERN = (
     r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# Shape of a float as the JSON reader renders it into a string field (Java notation, e.g. 1.0E7).
+FLOAT_TEXT_PATTERN = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
+STRING_FIELDS = ("towerId", "imei", "fromNumber", "toNumber", "billingType", "uri")
+
+
+def _number_as_written(text: Column, key: str) -> Column:
+    """The text of the JSON number stored under ``key``, as written in the body ('' if none)."""
+    return F.regexp_extract(
+        text, r'"' + key + r'"[ \t\n\r]*:[ \t\n\r]*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\r]*[,}]', 1
+    )
+
+
+def _string_field(text: Column, key: str) -> Column:
+    """A string field; a float number keeps the text it was written with, not the reader's rendering."""
+    value = F.col(f"_cdr.{key}")
+    written = _number_as_written(text, key)
+    looks_float = value.contains(".") & value.rlike(FLOAT_TEXT_PATTERN)
+    return F.when(looks_float & (written != ""), written).otherwise(value)
+
+
 # JSON white space, stripped before checking that a body ends with the object's closing brace.
 JSON_WHITESPACE = " \t\n\r"
 
@@ -66,14 +87,18 @@ def decode_cdrs(feed: DataFrame, keep: list[str] | None = None, body: str = "bod
     text = decode_body(body)
     ends_object = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
     record = F.when(ends_object, F.from_json(text, CDR_WIRE_SCHEMA, JSON_OPTIONS))
-    parsed = feed.select(*keep, record.alias("_cdr"))
-    fields = [
-        parse_event_time(F.col("_cdr.eventDate")).alias("eventDate")
-        if name == "eventDate"
-        else F.col(f"_cdr.{name}").alias(name)
-        for name in CDR_COLUMNS
-    ]
-    return parsed.select(*keep, *fields)
+    carried = [] if body in keep else [F.col(body).alias("_body")]
+    parsed = feed.select(*keep, record.alias("_cdr"), *carried)
+    raw = decode_body(body if body in keep else "_body")
+
+    def field(name):
+        if name == "eventDate":
+            return parse_event_time(F.col("_cdr.eventDate"))
+        if name in STRING_FIELDS:
+            return _string_field(raw, name)
+        return F.col(f"_cdr.{name}")
+
+    return parsed.select(*keep, *[field(name).alias(name) for name in CDR_COLUMNS])
 
 
 def is_undecodable(prefix: str = "") -> Column:
