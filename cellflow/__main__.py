@@ -4,6 +4,7 @@ Examples::
 
     python -m cellflow list
     python -m cellflow report subscriber_summary --data /data/feed --out /data/out/summary
+    python -m cellflow report tower_traffic --data /data/feed --decoded /data/cdrs --out /data/out/towers
     python -m cellflow hourly --data /data/feed --instant 2026-03-02T13:25:00Z --out /data/out/hourly
     python -m cellflow backfill --data /data/feed --out /data/out/hourly
     python -m cellflow stream warm --data /data/feed --feed /data/incoming --out /data/out/windows \\
@@ -69,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("name")
     report.add_argument("--data", required=True)
     report.add_argument("--out", required=True)
+    report.add_argument("--decoded", default=None, help="an already decoded CDR table to report over")
     hourly = sub.add_parser("hourly", help="publish one arrival hour's subscriber summary file")
     hourly.add_argument("--data", required=True)
     hourly.add_argument("--instant", required=True)
@@ -97,7 +99,7 @@ def main(argv: list[str] | None = None) -> int:
         reports = _reports()
         if args.name not in reports:
             parser.error(f"unknown report {args.name!r}; see 'list'")
-        reports[args.name](spark, args.data).write.mode("errorifexists").parquet(args.out)
+        reports[args.name](spark, args.data, decoded=args.decoded).write.mode("errorifexists").parquet(args.out)
     elif args.command == "hourly":
         t = Tables(spark, args.data)
         print(cold.publish_hourly_summary(t.feed(), t.subscribers(), t.specials(), args.instant, args.out))

@@ -25,3 +25,15 @@ def test_stream_decode(spark, data_root, scratch):
             "--checkpoint", f"{scratch}/c"]
     assert main(args) == 0
     assert spark.read.parquet(f"{scratch}/o").count() == spark.read.parquet(f"{data}/cdr_feed.parquet").count()
+
+
+def test_report_over_decoded_table(spark, data_root, scratch):
+    from cellflow.plans import batch, cold
+    from cellflow.plans.tables import Tables
+
+    data = f"{data_root}/sf0.001"
+    cold.persist_cdrs_by_hour(Tables(spark, data).feed(), f"{scratch}/cdrs")
+    assert main(["report", "city_traffic", "--data", data, "--decoded", f"{scratch}/cdrs", "--out", f"{scratch}/c"]) == 0
+    got = spark.read.parquet(f"{scratch}/c")
+    want = batch.city_traffic(spark, data)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

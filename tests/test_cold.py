@@ -73,3 +73,18 @@ def test_persisted_cdrs_rerun_one_hour(spark, scratch):
     cold.persist_cdrs_by_hour(feed, table, "2024-01-01T02:00:00Z")
     got = spark.read.parquet(table).groupBy("Hour").count().collect()
     assert sorted(tuple(r) for r in got) == [(1, 3), (2, 1)]
+
+
+def test_reports_over_a_decoded_table_match(spark, scratch, data_root):
+    from cellflow.operators import summaries
+    from cellflow.plans.tables import Tables
+
+    data = f"{data_root}/odd"
+    direct = Tables(spark, data)
+    cold.persist_cdrs_by_hour(direct.feed(), f"{scratch}/decoded")
+    via_table = Tables(spark, data, decoded=f"{scratch}/decoded")
+    a = summaries.subscriber_summary(direct.cdrs(), direct.subscribers(), direct.specials())
+    b = summaries.subscriber_summary(via_table.cdrs(), via_table.subscribers(), via_table.specials())
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = via_table.cdrs()._jdf.queryExecution().executedPlan().toString()
+    assert "from_json" not in plan
