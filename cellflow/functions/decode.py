@@ -71,9 +71,14 @@ def decode_body(column: str = "body") -> Column:
 def parse_event_time(text: Column) -> Column:
     """Strict ISO-8601 date-time text to a UTC timestamp; anything else is NULL.
 
-    Text without a zone is taken as UTC whatever the session time zone is.
+    Text without a zone is taken as UTC whatever the session time zone is,
+    and a time given to the minute gets zero seconds.
     """
-    zoned = F.when(text.rlike(ZONE_SUFFIX_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    # In valid text, position 17 follows hh:mm; it is ':' only when seconds are given.
+    with_seconds = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))
+    )
+    zoned = F.when(with_seconds.rlike(ZONE_SUFFIX_PATTERN), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(text.rlike(ISO_DATETIME_PATTERN), zoned.try_cast("timestamp"))
 
 

@@ -69,6 +69,11 @@ ODD_BODIES = [
     b'{"eventDate":"02/03/2026 10:00:00","billingType":"data "}',
     b'{"eventDate":"N/A","duration":-5,"uri":"caf\xc3\xa9.example"}',
     b'{"eventDate":"2026-03-02"}',
+    b'{"eventDate":"2026-03-02T07:45Z"}',
+    b'{"eventDate":"2026-03-02 07:45"}',
+    b'{"eventDate":"2026-03-02T07:45+01:00"}',
+    b'{"eventDate":"2026-03-02T24:00:00Z"}',
+    b'{"eventDate":"2026-02-30T00:00:00Z"}',
     b'{"eventDate":1700000000}',
     b'{"eventDate":"2026-03-02T10:00:00-05:00","imei":null,"cellSector":3}',
     b'{"type":"heartbeat","seq":4}',

@@ -38,7 +38,7 @@ VALUES = st.one_of(
     st.floats(allow_nan=False, allow_infinity=False, width=32),
     st.text(max_size=12),
     st.sampled_from(["2026-03-02T10:11:12.123Z", "2026-03-02 10:11:12", "2026-03-02T10:11:12+05:30",
-                     "2026-03-02T10:11:12.1234567Z", "02/03/2026 10:11:12", "N/A", "2026-03-02",
+                     "2026-03-02T10:11:12.1234567Z", "02/03/2026 10:11:12", "N/A", "2026-03-02", "2026-03-02T10:11Z",
                      "call", "sms", "data", "0700000001", "37", "12.5"]),
 )
 RECORDS = st.dictionaries(st.sampled_from(FIELDS), VALUES, max_size=10)
