@@ -10,7 +10,7 @@ one hour's partition per run.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +28,15 @@ CONSOLIDATED_SUFFIX = "_consolidated.parquet"
 
 
 def earliest_arrival_hour(feed: DataFrame) -> datetime:
-    """The first arrival hour present in the feed (a one-row aggregate)."""
-    first = feed.agg(F.min("enqueued_time")).first()[0]
+    """The first UTC arrival hour present in the feed (a one-row aggregate).
+
+    Read as epoch seconds, so the answer does not depend on the time zone of
+    the Python process that receives it.
+    """
+    first = feed.agg(F.min(F.unix_seconds("enqueued_time"))).first()[0]
     if first is None:
         raise ValueError("the feed is empty")
-    return truncate_to_hour(first)
+    return truncate_to_hour(datetime.fromtimestamp(first, timezone.utc))
 
 
 def capture_hour_cdrs(feed: DataFrame, instant) -> DataFrame:

@@ -19,7 +19,7 @@ def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(value):
+def _norm(value, naive_is_local=False):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
@@ -27,7 +27,8 @@ def _norm(value):
     if isinstance(value, decimal.Decimal):
         return float(f"{float(value):.10g}")
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
+        # Spark hands timestamps to Python as naive local time; DuckDB here as naive UTC.
+        if value.tzinfo is not None or naive_is_local:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
     if isinstance(value, (bytearray, memoryview)):
@@ -35,14 +36,14 @@ def _norm(value):
     return value
 
 
-def normalise(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
+def normalise(rows, naive_is_local: bool = False) -> list[tuple]:
+    out = [tuple(_norm(v, naive_is_local) for v in row) for row in rows]
     return sorted(out, key=repr)
 
 
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     """Empty when both multisets match; otherwise a short description of the difference."""
-    a, b = normalise(spark_rows), normalise(duck_rows)
+    a, b = normalise(spark_rows, naive_is_local=True), normalise(duck_rows)
     if a == b:
         return ""
     from collections import Counter
