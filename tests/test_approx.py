@@ -43,3 +43,31 @@ def test_heavy_hitters(cdrs):
     got = {r.uri: r.data_rows for r in approx.heavy_hitter_uris(cdrs).collect()}
     assert {u for u, c in counts.items() if c >= 0.01 * total} <= set(got)
     assert all(counts[u] >= 0.005 * total and abs(got[u] - counts[u]) <= 0.005 * total for u in got)
+
+
+def test_ingest_latency_quantiles_within_rank_bound(cdrs):
+    rows = cdrs.where(F.col("eventDate").isNotNull()).select(
+        F.date_trunc("hour", "enqueued_time").alias("h"),
+        ((F.unix_micros("enqueued_time") - F.unix_micros("eventDate")) / 1e6).alias("d"),
+    ).collect()
+    delays = {}
+    for r in rows:
+        delays.setdefault(r.h, []).append(r.d)
+    for r in approx.ingest_latency_quantiles(cdrs).collect():
+        ordered = sorted(delays[r.arrival_hour])
+        n = len(ordered)
+        assert r.records == n
+        for q, got in ((0.5, r.p50_seconds), (0.99, r.p99_seconds)):
+            target, slack = math.ceil(q * n), max(1, math.ceil(0.01 * n))
+            window = ordered[max(0, target - 1 - slack): target + slack]
+            assert any(abs(got - v) < 1e-6 for v in window)
+
+
+def test_distinct_callers_per_hour_within_five_percent(cdrs):
+    rows = cdrs.where(F.col("fromNumber").isNotNull() & F.col("eventDate").isNotNull())
+    exact = {r.h: r.n for r in rows.groupBy(F.date_trunc("hour", "eventDate").alias("h"))
+             .agg(F.countDistinct("fromNumber").alias("n")).collect()}
+    got = approx.approx_distinct_subscribers_per_hour(cdrs).collect()
+    assert {r.hour for r in got} == set(exact)
+    for r in got:
+        assert abs(r.active_numbers - exact[r.hour]) <= 0.05 * exact[r.hour]
