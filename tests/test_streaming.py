@@ -107,31 +107,30 @@ def test_live_table_in_memory(spark, scratch, data_root):
     assert got == want
 
 
-class FlakySender:
-    """Delivers into a folder, but the first task dies after its second request."""
-
-    def __init__(self, folder, fail_after):
-        self.inner = FolderSender(folder)
-        self.fail_after = fail_after
-        self.sent = 0
+def test_delivery_killed_mid_batch_is_redelivered(spark, scratch, data_root):
+    class FlakySender:
+        """Delivers into a folder, but each task dies after ``fail_after`` requests."""
 
-    def __call__(self, records, batch_id):
-        if self.fail_after is not None and self.sent >= self.fail_after:
-            raise ConnectionError("connection reset")
-        self.inner(records, batch_id)
-        self.sent += 1
+        def __init__(self, folder, fail_after):
+            self.inner = FolderSender(folder)
+            self.fail_after = fail_after
+            self.sent = 0
 
+        def __call__(self, records, batch_id):
+            if self.fail_after is not None and self.sent >= self.fail_after:
+                raise ConnectionError("connection reset")
+            self.inner(records, batch_id)
+            self.sent += 1
 
-def test_delivery_killed_mid_batch_is_redelivered(spark, scratch, data_root):
     feed_path = f"{data_root}/sf0.001/cdr_feed.parquet"
     towers = spark.read.parquet(f"{data_root}/sf0.001/towers.parquet")
     outbox = f"{scratch}/delivered"
     with pytest.raises(Exception):
         jobs.run_to_end(jobs.hot_dashboard_feed(read_event_stream(spark, feed_path), towers, f"{scratch}/ck",
-                                                send=FlakySender(outbox, fail_after=2), batch_size=50))
+                                                send=FlakySender(outbox, fail_after=1), batch_size=20))
     partial = spark.read.json(outbox).count()
     jobs.run_to_end(jobs.hot_dashboard_feed(read_event_stream(spark, feed_path), towers, f"{scratch}/ck",
-                                            send=FlakySender(outbox, fail_after=None), batch_size=50))
+                                            send=FlakySender(outbox, fail_after=None), batch_size=20))
     delivered = spark.read.json(outbox)
     expected = {tuple(r) for r in spark.read.json(outbox).select("partition_id", "sequence_number", "payload").collect()}
     from cellflow.operators.dashboard import dashboard_payloads, dashboard_rows
