@@ -4,10 +4,11 @@ Every join keeps each CDR: a CDR whose key is NULL or unmatched gives one row
 with the list's columns NULL, and a key listed k times gives k rows.  Keys are
 compared exactly, with no trimming, case folding or Unicode normalisation.
 
-Join strategy: a list is broadcast only after a bounded row count proves it
-small (``limit(n + 1).count()`` reads at most n + 1 rows); otherwise Spark
-plans a shuffle join, and adaptive execution splits a skewed CDR key (one
-tower or line can carry a large share of the feed) across several tasks.
+Join strategy: a list is broadcast only behind a size check -- Spark's own
+threshold for lists it already sizes as tiny, otherwise a bounded row count
+(``limit(n + 1).count()`` reads at most n + 1 rows) of the raw list.  Bigger
+lists take a shuffle join, and adaptive execution splits a skewed CDR key
+(one tower or line can carry a large share of the feed) across several tasks.
 """
 
 from __future__ import annotations
