@@ -16,6 +16,7 @@ from cellflow.plans.tables import Tables
 from cellflow.schemas import CDR_COLUMNS, DECODED_COLUMNS, WINDOW_DOC_FIELDS
 from cellflow.session import new_work_dir
 from cellflow.sinks import documents
+from cellflow.sinks.versions import read_current
 from cellflow.sources.feed import read_event_stream
 from cellflow.streaming import jobs
 
@@ -65,7 +66,7 @@ def live_tower_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "live-traffic")
     jobs.run_to_end(jobs.live_tower_traffic(_table_stream(spark, data_dir), t.towers(), f"{work}/table",
                                             f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/table")
+    return read_current(spark, f"{work}/table")
 
 
 def tower_traffic_since_time(spark: SparkSession, data_dir: str, start=None, consumer: str = "dashboard") -> DataFrame:
@@ -80,7 +81,7 @@ def tower_traffic_since_time(spark: SparkSession, data_dir: str, start=None, con
     work = new_work_dir(spark, "traffic-since")
     stream = _table_stream(spark, data_dir, start_time=start)
     jobs.run_to_end(jobs.live_tower_traffic(stream, t.towers(), f"{work}/table", f"{work}/consumers/{consumer}"))
-    return spark.read.parquet(f"{work}/table")
+    return read_current(spark, f"{work}/table")
 
 
 # ---- warm path --------------------------------------------------------------

@@ -22,6 +22,7 @@ from cellflow.operators import joins, windows
 from cellflow.schemas import CDR_COLUMNS
 from cellflow.sinks import documents
 from cellflow.sinks.dashboard import Sender, deliver
+from cellflow.sinks.versions import VersionedTable
 
 
 def _start(writer, trigger: dict | None, checkpoint: str, name: str | None = None) -> StreamingQuery:
@@ -122,13 +123,15 @@ def live_tower_traffic(
     """Running total bytes and event count per tower name, no window.
 
     State holds one row per tower name.  After each micro-batch the complete
-    current totals replace the Parquet table at ``table``, which any batch
-    reader can query.
+    current totals are published as a new version of the table at ``table``;
+    read it with :func:`cellflow.sinks.versions.read_current`, which always
+    sees a complete version.
     """
     totals = tower_totals(feed, towers)
+    versions = VersionedTable(table)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        versions.publish(batch, batch_id)
 
     return _start(totals.writeStream.outputMode("complete").foreachBatch(publish), trigger, checkpoint)
 

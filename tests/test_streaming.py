@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cellflow.functions.decode import decode_cdrs
 from cellflow.operators import traffic
 from cellflow.sinks.dashboard import FolderSender
+from cellflow.sinks.versions import read_current
 from cellflow.sources.feed import read_event_stream
 from cellflow.streaming import jobs
 from helpers import cdr, feed_frame
@@ -56,7 +57,10 @@ def test_live_traffic_resumes_from_checkpoint(spark, scratch, data_root):
     run()
     land(slices[2], watched, "s2", now + 20)
     run()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/table").fillna("").collect())
+    got = sorted(tuple(r) for r in read_current(spark, f"{scratch}/table").fillna("").collect())
+    versions = sorted(p for p in os.listdir(f"{scratch}/table") if p.startswith("v="))
+    assert open(f"{scratch}/table/_current").read().strip().endswith(versions[-1])
+    assert len(versions) <= 2  # one per run: a run never removes versions an earlier run wrote
     want = sorted(tuple(r) for r in traffic.tower_traffic(decode_cdrs(feed), towers).fillna("").collect())
     assert got == want
 
