@@ -156,7 +156,8 @@ def late_call_drops(
     rows in its batch -- the watermark as of two data batches earlier, since
     dropping lags window eviction by one batch.  The per-batch maxima form a
     small table (one row per arrival interval), so the running maximum is
-    computed there and joined back.
+    computed there and joined back.  The decoded calls are checkpointed once,
+    so the feed is parsed a single time for both passes.
     """
     from pyspark.sql import Window
 
@@ -164,8 +165,12 @@ def late_call_drops(
     from cellflow.operators.joins import bounded_broadcast
 
     calls = cdrs.where((F.col("billingType") == "call") & F.col("eventDate").isNotNull()).select(
-        "*", F.floor(F.unix_micros("enqueued_time") / (trigger_seconds * 1_000_000)).alias("_batch")
+        "partition_id", "sequence_number", "towerId", "fromNumber", "toNumber", "eventDate", "enqueued_time",
+        F.floor(F.unix_micros("enqueued_time") / (trigger_seconds * 1_000_000)).alias("_batch"),
     )
+    # Both passes below read the calls: decode the feed once and keep the calls in the checkpoint folder.
+    if calls.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        calls = calls.checkpoint()
     per_batch = calls.groupBy("_batch").agg(F.max("eventDate").alias("_max"))
     order = Window.orderBy("_batch")
     marks = per_batch.select(
