@@ -31,7 +31,10 @@ END = 1
 PARTITION_PIECES = 50_000
 MAX_EXCHANGES = 4
 #: Words whose tokens each worker keeps; the store is emptied when full.
-WORD_CACHE = 400_000
+WORD_CACHE = 1_000_000
+#: Texts tokenised together, so that their new words are looked up at once.
+TEXTS = 256
+MARKS = (".", ",")
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _tokenizers: dict[str, WordTokens] = {}
@@ -52,15 +55,31 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        if missing := [w for w in set(words) if w not in self]:
-            if len(self) + len(missing) > WORD_CACHE:
-                self.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self) > WORD_CACHE:
+            self.clear()
+        plain = {word: _plain(word) for word in set().union(*split) if word not in self}
+        new = [word for word in {word for word, _ in plain.values()}.union(MARKS) if word not in self]
+        ids = [found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        flat, at = np.array([i for found in ids for i in found], "<u4").tobytes(), 0
+        for word, found in zip(new, ids):
+            self[word] = flat[at : at + 4 * len(found)]
+            at += 4 * len(found)
+        for word, (core, mark) in plain.items():
+            self[word] = self[core] + self[mark] if mark else self[core]
+        return (b"".join(map(self.__getitem__, words)) for words in split)
+
+
+def _plain(word: str) -> tuple[str, str]:
+    """A word of letters without the one mark after it, in lower case if ASCII, and the mark; others as they are.
+
+    Letters and marks are never merged, and the vocabulary lower-cases them itself.
+    """
+    core, mark = (word[:-1], word[-1]) if word[-1:] in MARKS else (word, "")
+    if core.isalpha():
+        return (core.lower() if core.isascii() else core), mark
+    return word, ""
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -80,8 +99,10 @@ def pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = words.encode(text or "") + end
+            texts = [text or "" for text in batch["text"]]
+            encoded = (ids for i in range(0, len(texts), TEXTS) for ids in words.encode(texts[i : i + TEXTS]))
+            for doc_id, ids in zip(batch["doc_id"], encoded):
+                ids += end
                 for i, at in enumerate(range(0, len(ids), 4 * SEQUENCE)):
                     part = ids[at : at + 4 * SEQUENCE]
                     rows.append((doc_id, i, at // 4, len(part) // 4, zlib.crc32(part)))
