@@ -8,9 +8,9 @@ the MinHash work is about the square root of what independent tables need.
 Every link is confirmed on the full shingle sets.
 
 Scale.  Documents with equal sets are folded into one class before anything
-else, so a huge group of copies costs one row.  Members of a table key are
-first compared with one leader only; members that this already connects need
-no further comparison, and only pairs that lie in one key but in different
+else, so a huge group of copies costs one row.  A text is first
+compared with one leader of its table keys only; what this connects needs no
+further comparison, and only pairs that lie in one key but in different
 components are compared afterwards.  No key is capped or skipped.
 """
 
@@ -88,6 +88,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame
     return joined.where(100 * F.col("_both") >= min_percent * (F.col("_all") - F.col("_both"))).select("src", "dst")
 
 
+def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members, with their component (part), of the keys that hold several components."""
+    label = connected_components(links).select(F.col("number").alias("node"), F.col("component").alias("part"))
+    placed = members.join(label, "node", "left").withColumn("part", F.coalesce("part", "node"))
+    split = placed.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b").select("key")
+    return settled(placed.join(split, "key"), "near-duplicates")
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
@@ -121,8 +129,11 @@ def near_duplicates(
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     tabled = bands.join(shared, "band").select("node", "size", "band", F.posexplode("second").alias("j", "k"))
     tabled = tabled.select("node", "size", F.xxhash64("band", "j", "k").alias("key"))
-    leaders = tabled.groupBy("key").agg(F.min("node").alias("src"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = settled(tabled.join(leaders.select("key", "src"), "key"), "near-duplicates")
+    leaders = tabled.groupBy("key").agg(F.min(F.struct("node", "size")).alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = settled(
+        tabled.join(leaders.select("key", F.col("lead.node").alias("src"), F.col("lead.size").alias("src_size")), "key"),
+        "near-duplicates",
+    )
 
     wanted = members.select("node").distinct().join(classes.select("node", "doc_id"), "node")
     wanted = wanted.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
@@ -132,18 +143,23 @@ def near_duplicates(
         "near-duplicates",
     )
 
-    starred = members.where(F.col("node") != F.col("src")).select("src", F.col("node").alias("dst")).distinct()
-    links = settled(_confirmed(starred, sets, min_percent), "near-duplicates")
-    label = connected_components(links).select(F.col("number").alias("node"), F.col("component").alias("part"))
-
-    placed = members.join(label, "node", "left").select("key", "size", "node", "src", F.coalesce("part", "node").alias("part"))
-    split = placed.groupBy("key").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b").select("key")
-    placed = settled(placed.join(split, "key"), "near-duplicates")
-    other = placed.select("key", *[F.col(c).alias(f"_{c}") for c in ("size", "node", "src", "part")])
+    similar = lambda a, b: 100 * F.least(a, b) >= min_percent * F.greatest(a, b)
+    led = members.where((F.col("node") != F.col("src")) & similar("size", "src_size"))
+    # First one leader for each text, which connects most of every large group.
+    first = led.groupBy(F.col("node").alias("dst")).agg(F.min("src").alias("src")).select("src", "dst")
+    links = settled(_confirmed(first, sets, min_percent), "near-duplicates")
+    # Then the leaders of the keys whose members aren't connected yet.
+    placed = _still_apart(members, links)
+    leads = placed.where(F.col("node") == F.col("src")).select("key", F.col("part").alias("_part"))
+    second = placed.join(leads, "key").where((F.col("part") != F.col("_part")) & similar("size", "src_size"))
+    second = second.select("src", F.col("node").alias("dst")).distinct()
+    links = settled(links.unionByName(_confirmed(second, sets, min_percent)), "near-duplicates")
+    # At last every pair that shares a key but no component.
+    placed = _still_apart(placed.drop("part"), links)
+    other = placed.select("key", *[F.col(c).alias(f"_{c}") for c in ("size", "node", "part")])
     apart = placed.join(other, "key").where(
-        (F.col("part") < F.col("_part"))
-        & (F.col("node") != F.col("src")) & (F.col("_node") != F.col("src"))
-        & (100 * F.least("size", "_size") >= min_percent * F.greatest("size", "_size"))
+        (F.col("part") < F.col("_part")) & (F.col("node") != F.col("src")) & (F.col("_node") != F.col("src"))
+        & similar("size", "_size")
     )
     apart = apart.select(F.col("node").alias("src"), F.col("_node").alias("dst")).distinct()
     links = settled(links.unionByName(_confirmed(apart, sets, min_percent)), "near-duplicates")
