@@ -33,6 +33,8 @@ MIN_PERCENT = 80
 #: Bands per collection and MinHash values per band.  At similarity 0.8 a pair
 #: meets in some table key with probability (1 - (1 - 0.8**4)**14)**2 = 0.9988.
 TABLES, BAND = 14, 4
+#: 64-bit words of a set's parity sketch.
+PARITY_WORDS = 16
 
 
 def _band_keys(shingles: np.ndarray, odd: np.ndarray, add: np.ndarray) -> np.ndarray:
@@ -66,12 +68,26 @@ def _signatures(width: int):
     return run
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on them.
+
+    Each shingle in which two sets differ flips one bit, so the sketches of
+    two sets never differ in more bits than the sets do in shingles.
+    """
+    bits = np.bincount((shingles & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64)
+
+
 def _sets(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, width) for text in batch["text"]]
             yield pd.DataFrame(
-                {"node": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "shingles": [s.view(np.int64) for s in sets]}
+                {
+                    "node": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                    "shingles": [s.view(np.int64) for s in sets],
+                    "parity": [_parity(s) for s in sets],
+                }
             )
 
     return run
@@ -129,24 +145,28 @@ def near_duplicates(
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     tabled = bands.join(shared, "band").select("node", "size", "band", F.posexplode("second").alias("j", "k"))
     tabled = tabled.select("node", "size", F.xxhash64("band", "j", "k").alias("key"))
-    leaders = tabled.groupBy("key").agg(F.min(F.struct("node", "size")).alias("lead"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = settled(
-        tabled.join(leaders.select("key", F.col("lead.node").alias("src"), F.col("lead.size").alias("src_size")), "key"),
-        "near-duplicates",
-    )
+    # A key is led by its most central text, the one that meets most others over all its keys:
+    # of an original and its edited copies that is mostly the original, to which all copies are close.
+    met = tabled.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = settled(tabled.join(met, "key"), "near-duplicates")
+    central = met.groupBy("node").agg(F.sum("n").alias("weight"))
+    met = met.join(central, "node").select("key", "node", "size", "weight")
+    leaders = met.groupBy("key").agg(F.max(F.struct("weight", "node", "size")).alias("lead"))
+    leaders = leaders.select("key", F.col("lead.node").alias("src"), F.col("lead.size").alias("src_size"), F.col("lead.weight").alias("src_weight"))
+    members = settled(met.drop("weight").join(leaders, "key"), "near-duplicates")
 
     wanted = members.select("node").distinct().join(classes.select("node", "doc_id"), "node")
     wanted = wanted.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
     sets = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi").dropDuplicates(["text"])
     sets = settled(
-        sets.select("text").mapInPandas(_sets(shingle_words), "node binary, shingles array<long>").dropDuplicates(["node"]),
+        sets.select("text").mapInPandas(_sets(shingle_words), "node binary, shingles array<long>, parity array<long>").dropDuplicates(["node"]),
         "near-duplicates",
     )
 
     similar = lambda a, b: 100 * F.least(a, b) >= min_percent * F.greatest(a, b)
     led = members.where((F.col("node") != F.col("src")) & similar("size", "src_size"))
     # First one leader for each text, which connects most of every large group.
-    first = led.groupBy(F.col("node").alias("dst")).agg(F.min("src").alias("src")).select("src", "dst")
+    first = led.groupBy(F.col("node").alias("dst")).agg(F.max(F.struct("src_weight", "src"))["src"].alias("src")).select("src", "dst")
     links = settled(_confirmed(first, sets, min_percent), "near-duplicates")
     # Then the leaders of the keys whose members aren't connected yet.
     placed = _still_apart(members, links)
@@ -156,11 +176,15 @@ def near_duplicates(
     links = settled(links.unionByName(_confirmed(second, sets, min_percent)), "near-duplicates")
     # At last every pair that shares a key but no component.
     placed = _still_apart(placed.drop("part"), links)
-    other = placed.select("key", *[F.col(c).alias(f"_{c}") for c in ("size", "node", "part")])
-    apart = placed.join(other, "key").where(
-        (F.col("part") < F.col("_part")) & (F.col("node") != F.col("src")) & (F.col("_node") != F.col("src"))
-        & similar("size", "_size")
-    )
+    # Sketches that differ in too many bits rule a pair out within the join; the rest is confirmed in full.
+    words = [F.col("parity")[i].alias(f"w{i}") for i in range(PARITY_WORDS)]
+    placed = placed.select("key", "size", "node", "src", "part").join(sets.select("node", *words), "node")
+    other = placed.select("key", *[F.col(c).alias(f"_{c}") for c in placed.columns if c not in ("key", "src")])
+    differing = sum((F.bit_count(F.col(f"w{i}").bitwiseXOR(F.col(f"_w{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    apart = placed.join(other, (placed["key"] == other["key"]) & (F.col("part") < F.col("_part")) & (
+        (F.col("node") != F.col("src")) & (F.col("_node") != F.col("src")) & similar("size", "_size")
+        & (differing * (100 + min_percent) <= (F.col("size") + F.col("_size")) * (100 - min_percent))
+    ))
     apart = apart.select(F.col("node").alias("src"), F.col("_node").alias("dst")).distinct()
     links = settled(links.unionByName(_confirmed(apart, sets, min_percent)), "near-duplicates")
 
