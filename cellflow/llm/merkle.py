@@ -24,7 +24,7 @@ _PASSAGES = rf"[^.!?]{{1,{PASSAGE}}}+[.!?]*+|[.!?]++"
 
 
 def _hash(value: Column) -> Column:
-    return F.substring(F.lpad(F.hex(F.xxhash64(value)), 16, "0"), 9, 8)
+    return F.substring(F.lpad(F.lower(F.hex(F.xxhash64(value))), 16, "0"), 9, 8)
 
 
 def fingerprint(text: Column) -> Column:
