@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
-SAMPLE = 6_000
+SAMPLE = 4_000
 #: Letters of the short second example that each sampled text gives, so the
 #: model also learns from texts of a few words.
 SHORT = 40
