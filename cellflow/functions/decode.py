@@ -57,10 +57,9 @@ def _string_field(text: Column, key: str) -> Column:
 # JSON white space, stripped before checking that a body ends with the object's closing brace.
 JSON_WHITESPACE = " \t\n\r"
 
-# Reader options: none.  The defaults (permissive parsing) are what decoding needs; event time
-# is read as text and converted separately, so no time zone option applies.  Without options the
-# optimizer can prune the parsed schema to the fields a job reads.
-JSON_OPTIONS: dict[str, str] = {}
+# Strict JSON: no single-quoted text, and no NaN or Infinity among the numbers.  Event time is
+# read as text and converted separately, so no time zone option applies.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_body(column: str = "body") -> Column:

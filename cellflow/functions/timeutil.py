@@ -50,10 +50,13 @@ def utc_hour_parts(ts: Column | str) -> list[Column]:
 def format_utc_millis(ts: Column | str, session_time_zone: str = "UTC") -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text of ``ts`` in UTC (milliseconds truncated).
 
-    ``date_format`` renders in the session zone, so the value is first shifted
-    by that zone's offset; pass the session's ``spark.sql.session.timeZone``.
+    The text is built from epoch arithmetic, as shifting a timestamp by the
+    session's offset is an hour off around clock changes.  The result doesn't
+    depend on ``session_time_zone``, which is accepted for older callers.
     """
-    col = _col(ts)
-    if session_time_zone.upper() not in ("UTC", "Z", "GMT", "ETC/UTC", "+00:00"):
-        col = F.to_utc_timestamp(col, session_time_zone)
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    millis = F.floor(F.unix_micros(_col(ts)) / 1000)
+    part = lambda unit, size, width: F.lpad(F.pmod(F.floor(millis / unit), F.lit(size)).cast("string"), width, "0")
+    return F.concat(
+        utc_date(ts).cast("string"), F.lit("T"), part(3_600_000, 24, 2), F.lit(":"), part(60_000, 60, 2), F.lit(":"),
+        part(1000, 60, 2), F.lit("."), part(1, 1000, 3), F.lit("Z"),
+    )

@@ -77,17 +77,15 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
 
 def link_rank(
-    edges: DataFrame, damping: float = 0.85, relative_error: float = 1e-6, max_rounds: int = 1000
+    edges: DataFrame, damping: float = 0.85, max_change: float = 1e-7, max_rounds: int = 200
 ) -> DataFrame:
     """The standard link-ranking score (PageRank) of a directed graph; ranks sum to 1.
 
     ``edges`` has columns ``src`` and ``dst``; duplicate edges and self-links
     are dropped.  Rank mass of vertices without outgoing edges is spread
-    evenly over all vertices.  Power iteration stops once every rank is
-    within ``relative_error`` of the solution: the distance to the solution
-    is at most ``damping / (1 - damping)`` times the last L1 change, and no
-    rank is below ``(1 - damping) / N``, so the change is compared with
-    ``relative_error * (1 - damping) ** 2 / (damping * N)``.
+    evenly over all vertices.  Power iteration stops once no rank changes by
+    more than ``max_change`` of itself, a bound that doesn't depend on the
+    size of the graph, and raises if ``max_rounds`` don't suffice.
     """
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     vertices = links.select(F.col("src").alias("v")).unionByName(links.select(F.col("dst").alias("v"))).distinct()
@@ -99,7 +97,6 @@ def link_rank(
     n = vertices.count()
     if n == 0:
         return vertices.select(F.col("v").alias("number"), F.lit(None).cast("double").alias("rank"))
-    tolerance = relative_error * (1 - damping) ** 2 / (damping * n)
     ranks = vertices.select("v", "out", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(max_rounds):
         contrib = links.join(ranks.select(F.col("v").alias("src"), "rank"), "src").groupBy("dst").agg(
@@ -114,8 +111,10 @@ def link_rank(
                 "rank"
             ),
         ).checkpoint()
-        change = updated.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
+        change = updated.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
         ranks = updated.select("v", "out", "rank")
-        if change < tolerance:
+        if change < max_change:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     return ranks.select(F.col("v").alias("number"), "rank")

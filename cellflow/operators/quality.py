@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.functions.decode import is_undecodable
@@ -71,7 +71,8 @@ def write_validated(decoded_with_body: DataFrame, root: str) -> tuple[str, str]:
     ``decoded_with_body`` is the decoded feed carrying the raw ``body``.  One
     write partitioned by route produces ``<root>/route=clean`` (decoded
     records) and ``<root>/route=quarantine`` (raw body and reason); the body
-    is kept only for quarantined rows.  Returns the two folders.
+    is kept only for quarantined rows.  Returns the two folders; one that no
+    record was routed to doesn't exist (:func:`read_validated` reads both).
     """
     reason = validation_reason()
     routed = decoded_with_body.select(
@@ -84,6 +85,15 @@ def write_validated(decoded_with_body: DataFrame, root: str) -> tuple[str, str]:
     return f"{root}/{ROUTE_COLUMN}={CLEAN_ROUTE}", f"{root}/{ROUTE_COLUMN}={QUARANTINE_ROUTE}"
 
 
+def read_validated(spark: SparkSession, root: str) -> DataFrame:
+    """Every record that :func:`write_validated` routed: its envelope, ``valid`` and ``reason``."""
+    shape = "partition_id int, sequence_number long, enqueued_time timestamp, reason string"
+    rows = spark.read.schema(f"{shape}, {ROUTE_COLUMN} string").parquet(root)
+    return rows.select(
+        "partition_id", "sequence_number", "enqueued_time", (F.col(ROUTE_COLUMN) == CLEAN_ROUTE).alias("valid"), "reason"
+    )
+
+
 def write_quarantine(decoded_with_body: DataFrame, folder: str) -> str:
     """Write the messages that gave no CDR field, raw bytes kept, to their own folder."""
     quarantine_malformed(decoded_with_body).write.mode("errorifexists").parquet(folder)

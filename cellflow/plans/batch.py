@@ -229,12 +229,8 @@ def validate_cdrs(spark: SparkSession, data_dir: str, decoded: str | None = None
     """Every message with its validity and first failing rule, after routing it to a clean or quarantine folder."""
     t = Tables(spark, data_dir, decoded)
     root = new_work_dir(spark, "validated")
-    clean, quarantined = quality.write_validated(t.cdrs(keep=ENVELOPE_COLUMNS + ["body"]), root)
-    columns = ["partition_id", "sequence_number", "enqueued_time"]
-    return (
-        spark.read.parquet(clean).select(*columns, F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"))
-        .unionByName(spark.read.parquet(quarantined).select(*columns, F.lit(False).alias("valid"), "reason"))
-    )
+    quality.write_validated(t.cdrs(keep=ENVELOPE_COLUMNS + ["body"]), root)
+    return quality.read_validated(spark, root)
 
 
 def quarantine_malformed_messages(spark: SparkSession, data_dir: str, decoded: str | None = None) -> DataFrame:

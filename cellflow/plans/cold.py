@@ -21,7 +21,7 @@ from cellflow.operators.summaries import stamp_hour, subscriber_summary
 from cellflow.plans.tables import Tables
 from cellflow.schemas import DECODED_COLUMNS, HOUR_COLUMNS, SUMMARY_COLUMNS
 from cellflow.session import new_work_dir
-from cellflow.sinks.files import list_files, publish_single_file, remove_own_folder, rename_over, staging_folder, write_hour_partitions
+from cellflow.sinks.files import list_files, publish_single_file, remove_own_folder, rename_over, replace_hour, staging_folder, write_hour_partitions
 from cellflow.sources.capture import hour_label, read_capture_hour, truncate_to_hour
 
 CONSOLIDATED_SUFFIX = "_consolidated.parquet"
@@ -101,30 +101,44 @@ def publish_all_hours(feed: DataFrame, subscribers: DataFrame, specials: DataFra
     """Backfill: one ``yyyyMMddHH_consolidated.parquet`` per arrival hour, all hours in parallel.
 
     The summary is shuffled by hour so each hour lands in one task and is
-    written as one file; the files are then renamed into place.
+    written as one file; the files are then renamed into place.  An hour whose
+    messages give no summary row gets a file without rows.
     """
     spark = feed.sparkSession
     summary = all_hours_summary(feed, subscribers, specials)
     keyed = summary.select("*", *[F.col(c).alias(f"_{c}") for c in HOUR_COLUMNS])
     staging = staging_folder(out_root, "backfill")
     by_hour = [f"_{c}" for c in HOUR_COLUMNS]
-    keyed.repartition(*by_hour).write.mode("errorifexists").partitionBy(*by_hour).parquet(staging)
+    one_file = {"maxRecordsPerFile": "0"}
+    keyed.repartition(*by_hour).write.options(**one_file).mode("errorifexists").partitionBy(*by_hour).parquet(staging)
     published = []
     for part in list_files(spark, f"{staging}/_Year=*/_Month=*/_Day=*/_Hour=*/part-*"):
         fields = dict(seg.split("=", 1) for seg in part.split("/") if seg.startswith("_") and "=" in seg)
         label = f"{int(fields['_Year']):04d}{int(fields['_Month']):02d}{int(fields['_Day']):02d}{int(fields['_Hour']):02d}"
         target = f"{out_root.rstrip('/')}/{label}{CONSOLIDATED_SUFFIX}"
+        if target in published:
+            raise RuntimeError(f"more than one part file for {target}")
         rename_over(spark, part, target)
         published.append(target)
     remove_own_folder(spark, staging)
+    for hour in feed.select(*utc_hour_parts("enqueued_time")).distinct().collect():  # one row per hour
+        label = "{:04d}{:02d}{:02d}{:02d}".format(*hour) if None not in hour else None
+        target = f"{out_root.rstrip('/')}/{label}{CONSOLIDATED_SUFFIX}"
+        if label and target not in published:
+            published.append(publish_single_file(spark, summary.limit(0), target, staging_folder(out_root, label)))
     return published
 
 
 def write_hour_into_table(
     feed: DataFrame, subscribers: DataFrame, specials: DataFrame, instant, table_root: str
 ) -> None:
-    """Replace one arrival hour's partition of an hour-partitioned summary table."""
-    write_hour_partitions(hourly_summary(feed, subscribers, specials, instant), table_root, HOUR_COLUMNS)
+    """Replace one arrival hour's partition of an hour-partitioned summary table.
+
+    An hour whose messages give no summary row ends empty.
+    """
+    hour = truncate_to_hour(instant)
+    parts = dict(zip(HOUR_COLUMNS, (hour.year, hour.month, hour.day, hour.hour)))
+    replace_hour(hourly_summary(feed, subscribers, specials, hour), table_root, parts)
 
 
 def write_all_hours_into_table(feed: DataFrame, subscribers: DataFrame, specials: DataFrame, table_root: str) -> None:

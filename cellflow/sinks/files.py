@@ -94,6 +94,12 @@ def publish_single_file(spark: SparkSession, df: DataFrame, target: str, staging
     return target
 
 
+def replace_hour(df: DataFrame, table_root: str, hour: dict[str, int]) -> None:
+    """Replace one hour's partition by ``df``, which holds that hour's rows only; no rows empty it."""
+    folder = "/".join([table_root.rstrip("/"), *(f"{column}={value}" for column, value in hour.items())])
+    df.drop(*hour).write.mode("overwrite").parquet(folder)
+
+
 def write_hour_partitions(df: DataFrame, table_root: str, partition_columns: list[str]) -> None:
     """Replace exactly the hour partitions present in ``df``; other hours stay untouched.
 

@@ -41,10 +41,14 @@ class VersionedTable:
         self._published: list[str] = []
 
     def publish(self, df: DataFrame, version: int) -> str:
-        """Write ``df`` as version ``version`` (rewritten if replayed) and make it current."""
+        """Write ``df`` as version ``version`` and make it current.
+
+        A replayed version goes to a folder of its own, as readers may still
+        be reading the one that is current.
+        """
         spark = df.sparkSession
-        folder = f"{self.root}/v={version:012d}"
-        df.write.mode("overwrite").parquet(folder)
+        folder = f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
         pointer_tmp = f"{self.root}/.{POINTER}-{uuid.uuid4().hex}"
         _write_text(spark, pointer_tmp, folder)
         rename_over(spark, pointer_tmp, f"{self.root}/{POINTER}")

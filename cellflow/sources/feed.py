@@ -8,7 +8,6 @@ every downstream transform sees one shape.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +80,9 @@ def read_event_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     target = path.rstrip("/")
-    if os.path.splitext(target)[1]:
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isFile():
         # A single file: watch its folder, restricted to that file name.
         folder, name = target.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)

@@ -174,7 +174,7 @@ def window_documents_upsert(
     keyed = windows.windowed_call_summary_keyed(cdrs, subscribers)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        documents.write_batch(batch, collection, batch_id)
+        documents.write_batch(batch, collection, checkpoint, batch_id)
 
     return _start(keyed.writeStream.outputMode("append").foreachBatch(upsert), trigger, checkpoint)
 
@@ -211,7 +211,7 @@ def hot_dashboard_feed(
 
     def push(batch: DataFrame, batch_id: int) -> None:
         if outbox is not None:
-            batch.write.mode("overwrite").json(f"{outbox.rstrip('/')}/batch={batch_id}")
+            batch.write.mode("overwrite").json(documents.batch_folder(outbox, checkpoint, batch_id))
         else:
             deliver(batch, send, batch_id, batch_size)
 

@@ -10,10 +10,10 @@ def test_publish_keeps_only_the_current_version_of_a_run(spark, scratch):
     for version in range(3):
         table.publish(spark.createDataFrame([(version,)], "n int"), version)
     assert read_current(spark, f"{scratch}/t").collect()[0].n == 2
-    assert sorted(p for p in os.listdir(f"{scratch}/t") if p.startswith("v=")) == ["v=000000000002"]
+    assert [p.split("-")[0] for p in os.listdir(f"{scratch}/t") if p.startswith("v=")] == ["v=000000000002"]
 
 
-def test_replayed_version_is_rewritten(spark, scratch):
+def test_a_replayed_version_becomes_current(spark, scratch):
     table = VersionedTable(f"{scratch}/t")
     table.publish(spark.createDataFrame([(1,)], "n int"), 5)
     table.publish(spark.createDataFrame([(2,), (3,)], "n int"), 5)
