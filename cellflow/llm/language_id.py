@@ -82,6 +82,7 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 
 
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sparse vectors as bytes: as arrays, each number would become an object on the Spark driver."""
     for batch in batches:
         rows = []
         for text, lang in zip(batch["text"], batch["lang"]):
@@ -89,7 +90,7 @@ def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for piece in (codes, codes[:SHORT]):
                 columns, counts = ngram_counts(piece)
                 if len(columns):
-                    rows.append((lang, columns.astype(np.int32), counts))
+                    rows.append((lang, columns.astype(np.int32).tobytes(), counts.tobytes()))
         yield pd.DataFrame(rows, columns=["lang", "columns", "counts"])
 
 
@@ -162,13 +163,12 @@ def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     idf = (np.log((1 + total) / (1 + seen)) + 1).astype(np.float32)
     share = min(1.0, sample / max(total, 1))
     picked = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    rows = picked.select("text", "lang").mapInPandas(_examples, "lang string, columns array<int>, counts array<float>")
-    rows = rows.toPandas()
-    rows = rows.iloc[np.argsort([f"{x}{len(c)}{s:.4f}" for x, c, s in zip(rows.lang, rows["columns"], map(sum, rows.counts))])]
-    languages = sorted(set(rows.lang))
+    rows = picked.select("text", "lang").mapInPandas(_examples, "lang string, columns binary, counts binary")
+    rows = sorted((r["lang"], bytes(r["columns"]), bytes(r["counts"])) for r in rows.collect())
+    languages = sorted({lang for lang, _, _ in rows})
     model = LanguageModel(languages, idf)
     if languages:
-        model.fit([(languages.index(x), np.asarray(c), np.asarray(v)) for x, c, v in zip(rows.lang, rows["columns"], rows.counts)])
+        model.fit([(languages.index(x), np.frombuffer(c, np.int32), np.frombuffer(v, np.float32)) for x, c, v in rows])
     return model
 
 
