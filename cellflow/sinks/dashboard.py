@@ -10,35 +10,60 @@ numbers are never logged.
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
-import urllib.request
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A sender receives the payload records of one request and the micro-batch id.
+# A sender receives the payload records of one request and the micro-batch id.  If it has
+# a close(), that is called after the last request of each partition.
 Sender = Callable[[list[dict], int], None]
 
 
 class HttpSender:
-    """POST batches of payloads as one JSON array to a push-data endpoint."""
+    """POST batches of payloads as one JSON array to a push-data endpoint.
+
+    The connection is opened by the first request of a partition and kept for
+    its others.
+    """
 
     def __init__(self, url: str, timeout: float = 30.0, headers: dict[str, str] | None = None):
         self.url = url
         self.timeout = timeout
         self.headers = {"Content-Type": "application/json", **(headers or {})}
+        self.connection: http.client.HTTPConnection | None = None
+
+    def connect(self) -> http.client.HTTPConnection:
+        """A new connection to the endpoint's host."""
+        parts = urlsplit(self.url)
+        kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+        return kind(parts.netloc, timeout=self.timeout)
 
     def __call__(self, records: list[dict], batch_id: int) -> None:
         # Each payload is a one-element array; a request carries their objects in one array.
         body = "[" + ",".join(r["payload"].strip()[1:-1] for r in records) + "]"
-        request = urllib.request.Request(self.url, data=body.encode("utf-8"), headers=self.headers, method="POST")
-        with urllib.request.urlopen(request, timeout=self.timeout) as response:
-            if response.status >= 300:
-                raise RuntimeError(f"dashboard endpoint answered HTTP {response.status}")
+        if self.connection is None:
+            self.connection = self.connect()
+        parts = urlsplit(self.url)
+        target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+        self.connection.request("POST", target, body.encode("utf-8"), self.headers)
+        response = self.connection.getresponse()
+        response.read()  # the connection takes the next request only after the whole answer
+        if response.status >= 300:
+            raise RuntimeError(f"dashboard endpoint answered HTTP {response.status}")
+
+    def close(self) -> None:
+        """Close the connection, if one is open."""
+        if self.connection is not None:
+            self.connection.close()
+            self.connection = None
 
 
 class FolderSender:
@@ -73,22 +98,25 @@ def deliver(payloads: DataFrame, send: Sender, batch_id: int, batch_size: int =
     def send_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent = 0
         pending: list[dict] = []
-        for frame in frames:
-            for record in frame.to_dict("records"):
-                pending.append(
-                    {
-                        "partition_id": int(record["partition_id"]),
-                        "sequence_number": int(record["sequence_number"]),
-                        "payload": record["payload"],
-                    }
-                )
-                if len(pending) >= batch_size:
-                    send(pending, batch_id)
-                    sent += len(pending)
-                    pending = []
-        if pending:
-            send(pending, batch_id)
-            sent += len(pending)
+        with ExitStack() as closing:
+            if hasattr(send, "close"):
+                closing.callback(send.close)
+            for frame in frames:
+                for record in frame.to_dict("records"):
+                    pending.append(
+                        {
+                            "partition_id": int(record["partition_id"]),
+                            "sequence_number": int(record["sequence_number"]),
+                            "payload": record["payload"],
+                        }
+                    )
+                    if len(pending) >= batch_size:
+                        send(pending, batch_id)
+                        sent += len(pending)
+                        pending = []
+            if pending:
+                send(pending, batch_id)
+                sent += len(pending)
         yield pd.DataFrame({"sent": [sent]})
 
     counts = payloads.select("partition_id", "sequence_number", "payload").mapInPandas(send_partition, "sent long")

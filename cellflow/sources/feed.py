@@ -8,6 +8,7 @@ every downstream transform sees one shape.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,8 @@ def read_event_stream(
     after that instant instead of the beginning: a Kafka ``startingTimestamp``
     or, for files, a filter on ``enqueued_time`` (checked before decoding, so
     skipped messages cost no parsing).  Offsets of a running query are then
-    kept in its checkpoint, one checkpoint per named consumer.
+    kept in its checkpoint, one checkpoint per named consumer; on a restart pass
+    the time that :func:`first_start_time` saved.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -93,6 +95,29 @@ def read_event_stream(
     return stream
 
 
+def first_start_time(spark: SparkSession, checkpoint: str, start_time: datetime | str) -> datetime:
+    """The start time of the first run that used ``checkpoint``; saved beside it on that run.
+
+    A consumer that restarts resumes its checkpoint.  Filtering by a later
+    start time then would skip the messages that arrived while it was down.
+    """
+    saved = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}-start-time")
+    files = saved.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(saved):
+        # Renamed into place, so a run that is cut off leaves no half-written time.
+        draft = saved.suffix(f".{uuid.uuid4().hex}")
+        out = files.create(draft)
+        out.writeUTF(_as_timestamp(start_time).isoformat())
+        out.close()
+        if not files.rename(draft, saved) and not files.exists(saved):
+            raise OSError(f"the start time could not be saved as {saved}")
+    kept = files.open(saved)
+    try:
+        return datetime.fromisoformat(kept.readUTF())
+    finally:
+        kept.close()
+
+
 def _as_timestamp(value: datetime | str):
     if isinstance(value, datetime):
         return value

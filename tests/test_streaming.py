@@ -1,18 +1,22 @@
 """Streaming jobs: late data, restart from checkpoint, failing deliveries, deduplication."""
 
+import datetime as dt
+import json
 import os
 import time
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from cellflow.functions.decode import decode_cdrs
 from cellflow.operators import traffic
-from cellflow.sinks.dashboard import FolderSender
+from cellflow.plans import streams
+from cellflow.sinks.dashboard import FolderSender, HttpSender
 from cellflow.sinks.versions import read_current
 from cellflow.sources.feed import read_event_stream
 from cellflow.streaming import jobs
-from helpers import cdr, feed_frame
+from helpers import BASE, cdr, feed_frame
 
 A, B = "0700000001", "0700000002"
 
@@ -144,3 +148,62 @@ def test_delivery_killed_mid_batch_is_redelivered(spark, scratch, data_root):
     assert partial > 0
     assert expected == want
     assert delivered.count() >= len(want)
+
+
+def test_restarted_consumer_counts_everything_since_its_first_start(spark, scratch):
+    """A later start time on a restart must not skip what arrived while the consumer was down."""
+    data = f"{scratch}/tables"
+    spark.createDataFrame([("T1", "North")], "towerId string, Name string").selectExpr(
+        "*", "'' AS Address", "'' AS City", "0D AS Longitude", "0D AS Latitude"
+    ).write.parquet(f"{data}/towers.parquet")
+    hours = [BASE + dt.timedelta(hours=h) for h in (1, 2, 3)]
+    counted = []
+    for arrival, start in zip(hours, (hours[0], hours[2], hours[2])):
+        feed_frame(spark, [cdr("T1", 1, "data", "a", nbytes=5)] * 2, arrival).write.mode("append").parquet(
+            f"{data}/cdr_feed.parquet"
+        )
+        totals = streams.tower_traffic_since_time(spark, data, start=start, consumer="board").collect()
+        counted.append([r.asDict() for r in totals])
+    assert [[v for v in rows[0].values() if isinstance(v, int)] for rows in counted] == [[10, 2], [20, 4], [30, 6]]
+
+
+class StandInConnection:
+    """Takes requests in place of an endpoint and answers each with ``status``."""
+
+    def __init__(self, status=200):
+        self.status, self.requests, self.closed = status, [], False
+
+    def request(self, method, target, body, headers):
+        self.requests.append((method, target, json.loads(body), headers["Content-Type"]))
+
+    def getresponse(self):
+        return SimpleNamespace(status=self.status, read=lambda: b"")
+
+    def close(self):
+        self.closed = True
+
+
+def test_http_sender_posts_one_array_per_request_over_one_connection():
+    opened = []
+
+    class Sender(HttpSender):
+        def connect(self):
+            opened.append(StandInConnection())
+            return opened[-1]
+
+    send = Sender("https://dashboard.example/push?key=k1")
+    send([{"payload": '[{"a":1}]'}, {"payload": '[{"a":"caf\u00e9"}]'}], 0)
+    send([{"payload": '[{"a":3}]'}], 0)
+    send.close()
+    assert len(opened) == 1 and opened[0].closed
+    assert opened[0].requests == [
+        ("POST", "/push?key=k1", [{"a": 1}, {"a": "caf\u00e9"}], "application/json"),
+        ("POST", "/push?key=k1", [{"a": 3}], "application/json"),
+    ]
+
+
+def test_http_sender_raises_on_a_refused_request():
+    send = HttpSender("http://dashboard.example/push")
+    send.connection = StandInConnection(status=503)
+    with pytest.raises(RuntimeError, match="503"):
+        send([{"payload": "[{}]"}], 0)
