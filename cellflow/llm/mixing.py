@@ -193,7 +193,8 @@ class Mix:
         parts = parts.withColumn("from_word", F.greatest(F.lit(0), F.col("block") * BLOCK_WORDS - F.col("start")))
         parts = parts.withColumn("to_word", F.least("size", (F.col("block") + 1) * BLOCK_WORDS - F.col("start")))
         passes = self.taken_blocks().groupBy("source_no", "block").agg(F.collect_list("pass").alias("passes"))
-        joined = parts.join(passes, ["source_no", "block"], "left")
+        # Spark sizes the blocks by the few rows they are drawn from, and would broadcast them at any size.
+        joined = parts.join(passes.hint("merge"), ["source_no", "block"], "left")
         return joined.withColumn("passes", F.coalesce("passes", F.array().cast("array<int>"))).drop("block")
 
 
