@@ -1,24 +1,24 @@
-"""Near-duplicate embeddings by a subspace pigeonhole join.
-
-Vectors are scaled to length 1 and rotated, and the rotated coordinates are
-split into ``BLOCKS`` subspaces.  A cosine of at least ``c`` means a squared
-distance of at most ``2 - 2c``, so in at least one subspace the squared
-distance is at most that subspace's share of it.  Each subspace is therefore
-range-joined under its own budget, and the union of what the joins find is
-confirmed by the exact cosine in double precision.
-
-The range join of a subspace compares vectors that share a cell: the cells
-belong to pivots drawn from the data, and a vector lies in the cells of its
-``PROBES`` nearest pivots.  Two vectors within the budget can miss each other
-at a cell border in one subspace; they are lost only if that happens in every
-subspace where they are within budget.
-
-Scale.  The number of cells grows with the square root of the number of
-vectors.  A cell with many vectors is cut into tiles, and each pair of tiles
-is a task's worth of work, so a huge group of near copies is spread over many
-tasks.  Links are counted where they are found and never written as rows:
-a tile gives each vector's number of links and one edge per vector.  Equal
-vectors are folded into one before the join.
+"""Near-duplicate embeddings by an exhaustive range join.
+
+Vectors are scaled to length 1, so a cosine of at least ``c`` means a distance
+of at most ``r = sqrt(2 - 2c)``.  Each vector has its home in the cell of its
+nearest pivot; the pivots are drawn from the data.  If ``x`` has its home at
+``q`` and a partner within ``r`` has its home at ``p``, then
+
+    |x - p|^2 - |x - q|^2  <=  2 r |p - q|,
+
+because the left side is linear in ``x`` and not positive at the partner.  A
+vector is compared with the cells for which this holds and with no others, so
+no link is lost, however dense its surroundings are.  Each pair meets in one
+place, that of its two homes, where the exact cosine decides.
+
+Scale.  Vectors in groups meet few other cells.  Vectors without any structure
+are within reach of most cells, and comparing them takes the square of their
+number; an exhaustive join has no way around that.  Cells are cut into tiles,
+and each pair of tiles is a task's worth of work, so a huge group of near
+copies is spread over many tasks.  Links are counted where they are found and
+never written as rows: a tile gives each vector's number of links and one edge
+per vector.  Equal vectors are folded into one before the join.
 """
 
 from __future__ import annotations
@@ -36,10 +36,11 @@ from cellflow.llm.frames import settled
 from cellflow.operators.graph import connected_components
 
 MIN_COSINE = 0.9
-BLOCKS = 4
-PROBES = 3
 MAX_PIVOTS = 4096
-TILE = 1024
+#: Vectors that a tile has at most, but for chance.
+TILE = 4096
+#: Rows of a tile that are compared at a time.
+STRIP = 512
 
 
 def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,93 +59,89 @@ def _unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["vec_id", "node", "unit"]).astype({"vec_id": "Int64"})
 
 
-def _rotation(size: int) -> np.ndarray:
-    q, r = np.linalg.qr(np.random.default_rng(13).standard_normal((size, size)))
-    return q * np.sign(np.diag(r))
+def _homes(x: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances to all pivots, and the nearest pivot."""
+    far = (x * x).sum(axis=1)[:, None] + (pivots * pivots).sum(axis=1) - 2 * x @ pivots.T
+    return far, far.argmin(axis=1)
 
 
-def _blocks(size: int) -> list[slice]:
-    cuts = np.linspace(0, size, min(BLOCKS, size) + 1).astype(int)
-    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+def _home_cells(pivots: np.ndarray):
+    """How many vectors have their home in each cell."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(len(pivots), np.int64)
+        for batch in batches:
+            if len(batch):
+                n += np.bincount(_homes(np.array(batch["unit"].tolist()), pivots)[1], minlength=len(pivots))
+        yield pd.DataFrame({"cell": np.flatnonzero(n), "n": n[n > 0]})
+
+    return run
 
 
-def _cells(pivots: np.ndarray):
-    """Adds to each vector the cells it lies in, numbered block by block."""
+def _meetings(pivots: np.ndarray, tiles: np.ndarray, min_cosine: float):
+    """Adds to each vector its own tile and all tiles that can hold a partner, its own included."""
+    reach = math.sqrt(max(0.0, 2 - 2 * min_cosine))
+    first = np.concatenate(([0], np.cumsum(tiles)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        turn, blocks = _rotation(pivots.shape[1]), _blocks(pivots.shape[1])
-        centres = pivots @ turn
+        apart = np.sqrt(np.maximum(_homes(pivots, pivots)[0], 0))
+        of_cell = np.repeat(np.arange(len(tiles)), tiles)
         for batch in batches:
             if not len(batch):
                 continue
-            x = np.array(batch["unit"].tolist()) @ turn
-            found = []
-            for b, part in enumerate(blocks):
-                c = centres[:, part]
-                far = (c * c).sum(axis=1) - 2 * x[:, part] @ c.T
-                k = min(PROBES, len(c))
-                found.append(b * len(c) + np.sort(np.argpartition(far, k - 1, axis=1)[:, :k], axis=1))
-            yield batch.assign(cells=list(np.concatenate(found, axis=1).astype(np.int32)))
+            far, home = _homes(np.array(batch["unit"].tolist()), pivots)
+            near = far - far.min(axis=1)[:, None] <= 2 * reach * apart[home] + 1e-6  # more than rounding can take away
+            near[np.arange(len(home)), home] = True
+            part = np.array([int.from_bytes(node[:8], "little") for node in batch["node"]], np.uint64) % tiles[home].astype(np.uint64)
+            yield batch.assign(
+                tile=(first[home] + part.astype(np.int64)).astype(np.int32),
+                others=[np.flatnonzero(row).astype(np.int32) for row in near[:, of_cell]],
+            )
 
     return run
 
 
-def _tile_links(size: int, pivots: int, min_cosine: float):
-    """Links between the two sides of a tile pair that no earlier cell has found."""
-    budget = 2 - 2 * min_cosine
+def _first_linked(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and column a number that those connected over links share, the place of one of the rows."""
+    rows, columns = np.full(linked.shape[0], -1), np.full(linked.shape[1], -1)
+    turned = np.ascontiguousarray(linked.T)
+    for start in np.flatnonzero(linked.any(axis=1)):
+        if rows[start] >= 0:
+            continue
+        new = np.array([start])
+        while len(new):
+            rows[new] = start
+            reached = np.flatnonzero(linked[new].any(axis=0) & (columns < 0))
+            columns[reached] = start
+            new = np.flatnonzero(turned[reached].any(axis=0) & (rows < 0))
+    return rows, columns
+
+
+def _tile_links(min_cosine: float):
+    """Links between the vectors of two tiles, or of a tile with itself."""
 
     def run(part: pd.DataFrame) -> pd.DataFrame:
-        turn, blocks = _rotation(size), _blocks(size)
-        cell = int(part["cell"].iloc[0])
         part = part.sort_values("node", kind="stable")
         first, second = part[part["side"] != 1], part[part["side"] != 0]
         same = bool((part["side"] == 2).all())  # a tile with itself
+        none = pd.DataFrame({"node": [], "links": [], "root": []})
         if not len(first) or not len(second):
-            return pd.DataFrame({"node": [], "links": [], "root": []})
+            return none
         u, v = np.array(first["unit"].tolist()), np.array(second["unit"].tolist())
-        x, y = u @ turn, v @ turn
-        cu, cv = np.array(first["cells"].tolist()), np.array(second["cells"].tolist())
-
-        def within(b: int) -> np.ndarray:
-            p, q = x[:, blocks[b]], y[:, blocks[b]]
-            far = (p * p).sum(axis=1)[:, None] + (q * q).sum(axis=1)[None] - 2 * p @ q.T
-            return far <= budget * (blocks[b].stop - blocks[b].start) / size + 1e-12
-
-        here = cell // pivots
-        linked = within(here)
-        if linked.any():
-            linked &= u @ v.T >= min_cosine
+        linked = np.concatenate([u[i : i + STRIP] @ v.T >= min_cosine for i in range(0, len(u), STRIP)])
         if same:
+            linked |= linked.T  # rounding may tell the two apart
             np.fill_diagonal(linked, False)
-        if linked.any():
-            rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-            for b in range(here + 1):
-                earlier = np.unique(cu[rows][(cu[rows] // pivots == b) & (cu[rows] < cell)])
-                if len(earlier):
-                    p = (cu[rows][:, :, None] == earlier).any(axis=1).astype(np.float32)
-                    q = (cv[columns][:, :, None] == earlier).any(axis=1).astype(np.float32)
-                    found = (p @ q.T > 0) & within(b)[np.ix_(rows, columns)]
-                    linked[np.ix_(rows, columns)] &= ~found
-        times_u, times_v = first["times"].to_numpy(dtype=np.int64), second["times"].to_numpy(dtype=np.int64)
-        # Each vector's edge leads to the first vector of its part of this tile.
-        label_u, label_v = np.arange(len(u)), np.arange(len(u), len(u) + len(v))
-        if same:
-            label_v = label_u
-        none = len(u) + len(v)
-        while linked.any():
-            new_v = np.minimum(label_v, np.where(linked, label_u[:, None], none).min(axis=0))
-            new_u = np.minimum(label_u, np.where(linked, new_v[None], none).min(axis=1))
-            if same:
-                new_u = new_v = np.minimum(new_u, new_v)
-            if (new_u == label_u).all() and (new_v == label_v).all():
-                break
-            label_u, label_v = new_u, new_v
-        nodes = np.concatenate([first["node"].to_numpy(), second["node"].to_numpy()])
-        out = [(first["node"], linked @ times_v, nodes[label_u])]
+        i, j = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        if not len(i):
+            return none
+        linked, first, second = linked[np.ix_(i, j)], first.iloc[i], second.iloc[j]
+        label_u, label_v = _first_linked(linked | np.eye(len(linked), dtype=bool) if same else linked)
+        nodes = first["node"].to_numpy()
+        out = [(nodes, linked @ second["times"].to_numpy(dtype=np.int64), nodes[label_u])]
         if not same:
-            out.append((second["node"], times_u @ linked, nodes[label_v]))
-        out = pd.concat(pd.DataFrame({"node": n.to_numpy(), "links": k, "root": r}) for n, k, r in out)
-        return out[out["links"] > 0]
+            out.append((second["node"].to_numpy(), first["times"].to_numpy(dtype=np.int64) @ linked, nodes[label_v]))
+        return pd.concat(pd.DataFrame({"node": n, "links": k, "root": r}) for n, k, r in out)
 
     return run
 
@@ -167,7 +164,7 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     found = None
     sizes = nodes.groupBy(F.size("unit").alias("size")).agg(F.count(F.lit(1)).alias("n")).collect()  # a few vector lengths
     for size, n in sorted(map(tuple, sizes)):
-        links = _links(nodes.where(F.size("unit") == size), size, n, min_cosine)
+        links = _links(nodes.where(F.size("unit") == size), n, min_cosine)
         found = links if found is None else found.unionByName(links)
     if found is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -187,25 +184,22 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _links(nodes: DataFrame, size: int, n: int, min_cosine: float) -> DataFrame:
+def _links(nodes: DataFrame, n: int, min_cosine: float) -> DataFrame:
     """Links of vectors of one length: node, links (weighted by copies) and root, by tile."""
-    wanted = min(MAX_PIVOTS, max(1, math.isqrt(n)))
+    wanted = min(MAX_PIVOTS, math.ceil(n / TILE))
     draw = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) < int(min(1.0, 1.2 * wanted / n + 1e-9) * (1 << 30)) + 1
     pivots = nodes.where(draw).select("node", "unit").orderBy("node").limit(wanted).collect()
     pivots = pivots or nodes.select("node", "unit").orderBy("node").limit(1).collect()
     centres = np.array([r["unit"] for r in pivots])
-    shape = "node binary, times long, unit array<double>, cells array<int>"
-    celled = settled(nodes.select("node", "times", "unit").mapInPandas(_cells(centres), shape), "vector-links")
-    cells = celled.select("node", F.explode("cells").alias("cell"))
-    tiles = cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))  # a row per cell
-    placed = celled.withColumn("cell", F.explode("cells")).join(F.broadcast(tiles), "cell")
-    placed = placed.withColumn("tile", F.pmod(F.xxhash64("node", "cell"), F.col("tiles")).cast("int"))
-    others = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), lambda t: F.struct(
-        F.least("tile", t).alias("a"), F.greatest("tile", t).alias("b"),
-        F.when(t == F.col("tile"), 2).when(F.col("tile") < t, 0).otherwise(1).alias("side")))
-    paired = placed.withColumn("_p", F.explode(others)).select(
-        "cell", "_p.a", "_p.b", "_p.side", "node", "times", "unit", "cells"
-    )
-    return paired.groupBy("cell", "a", "b").applyInPandas(
-        _tile_links(size, len(centres), min_cosine), "node binary, links long, root binary"
+    homes = nodes.select("unit").mapInPandas(_home_cells(centres), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    tiles = np.ones(len(centres), np.int64)
+    for cell, count in homes.collect():  # a row per pivot
+        tiles[cell] = math.ceil(count / TILE)
+    shape = "node binary, times long, unit array<double>, tile int, others array<int>"
+    placed = nodes.select("node", "times", "unit").mapInPandas(_meetings(centres, tiles, min_cosine), shape)
+    paired = placed.withColumn("other", F.explode("others")).select(
+        F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"),
+        F.when(F.col("tile") == F.col("other"), 2).when(F.col("tile") < F.col("other"), 0).otherwise(1).alias("side"),
+        "node", "times", "unit",
     )
+    return paired.groupBy("a", "b").applyInPandas(_tile_links(min_cosine), "node binary, links long, root binary")
