@@ -8,7 +8,8 @@ reaches ``DISCLOSURE`` of the information content of ``e``,
 
     log(p(e, t) / (p(e) p(t)))  >=  DISCLOSURE * -log p(e).
 
-At 1 the term always comes with the entity; at 0 they are independent.  Known
+At 1 the term always comes with the entity; at 0 they are independent.  All
+probabilities are shares of the distinct texts, so copies change none.  Known
 forms are generalised to their kind, disclosing terms are removed.
 
 Everything here is Spark SQL.  A match's place follows from the lengths of the
@@ -41,6 +42,8 @@ CONTEXT = 48
 DISCLOSURE = 0.9
 #: Different contexts in which a term must stand beside an entity before it counts as evidence.
 MIN_CONTEXTS = 3
+#: Hash buckets by which most words are passed over before words are joined with terms.
+BUCKETS = 1 << 16
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -121,17 +124,28 @@ def _contexts(found: DataFrame) -> DataFrame:
     return terms.select("key", "entity", "context", "t.*")
 
 
+def _may_be_in(terms: DataFrame):
+    """A test that holds for every word of ``terms`` (term) and for few others; None if there are no terms."""
+    bucket = lambda word: F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+    filled = bytearray(BUCKETS)
+    for (i,) in terms.select(bucket(F.col("term"))).distinct().collect():  # BUCKETS rows at most
+        filled[i] = 1
+    return (lambda word: F.substring(F.lit(filled), bucket(word) + 1, 1) == F.lit(bytearray([1]))) if any(filled) else None
+
+
 def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Spans of disclosing terms by text: key, terms (array of spans)."""
     contexts = settled(_contexts(found), "personal-data")
-    pairs = contexts.groupBy("entity", "term").agg(
+    pairs = settled(contexts.groupBy("entity", "term").agg(
         F.countDistinct("context").alias("contexts"), F.countDistinct("key").alias("both")
-    ).where(F.col("contexts") >= MIN_CONTEXTS)
+    ).where(F.col("contexts") >= MIN_CONTEXTS), "personal-data")
     entities = contexts.groupBy("entity").agg(F.countDistinct("key").alias("with_entity"))
+    digest = F.unhex(F.md5(F.col("text").cast("binary")))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    counts = texts.where(F.col("text").isNotNull()).select(F.explode(words).alias("term"))
-    counts = counts.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = texts.agg(F.count(F.lit(1)).alias("texts"))
+    rated_term = _may_be_in(pairs) or (lambda word: F.lit(False))
+    counts = texts.where(F.col("text").isNotNull()).select(digest.alias("digest"), F.explode(F.filter(words, rated_term)).alias("term"))
+    counts = counts.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    total = texts.where(F.col("text").isNotNull()).select(digest.alias("digest")).distinct().agg(F.count(F.lit(1)).alias("texts"))
     rated = pairs.join(entities, "entity").join(counts, "term").crossJoin(F.broadcast(total))  # one row
     shared = F.log(F.col("both") * F.col("texts") / (F.col("with_entity") * F.col("with_term")))
     telling = rated.where(shared >= DISCLOSURE * F.log(F.col("texts") / F.col("with_entity"))).select("entity", "term")
