@@ -10,7 +10,8 @@ reaches ``DISCLOSURE`` of the information content of ``e``,
 
 At 1 the term always comes with the entity; at 0 they are independent.  All
 probabilities are shares of the distinct texts, so copies change none.  Known
-forms are generalised to their kind, disclosing terms are removed.
+forms are generalised to their kind, disclosing terms are removed wherever they
+stand, also far from the entity and in texts without it.
 
 Everything here is Spark SQL.  A match's place follows from the lengths of the
 matches and of the gaps between them, as ``split`` and ``regexp_extract_all``
@@ -46,9 +47,10 @@ MIN_CONTEXTS = 3
 BUCKETS = 1 << 16
 
 
-def match_spans(text: Column, pattern: str) -> Column:
+def match_spans(text: Column, pattern: str | Column) -> Column:
     """The matches of ``pattern`` as array<struct<start, end, value>>; offsets count code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     gaps = F.split(text, pattern, -1)
     none = F.expr("CAST(array() AS array<struct<start: bigint, end: bigint, value: string>>)")
 
@@ -64,7 +66,7 @@ def match_spans(text: Column, pattern: str) -> Column:
 
     first = F.struct(F.lit(0).cast("long").alias("at"), found.alias("found"), gaps.alias("gaps"), none.alias("spans"))
     placed = F.aggregate(F.sequence(F.lit(1), F.size(found)), first, step, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(none)
+    return F.when(F.regexp_like(text, pattern), placed).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -110,18 +112,13 @@ def _joined(spans: Column) -> Column:
 
 
 def _contexts(found: DataFrame) -> DataFrame:
-    """A row per term beside an entity: key, entity, context (digest), term, start, end."""
+    """A row per term beside an entity: key, entity, context (digest), term."""
     beside = found.select("key", F.explode("beside").alias("b"))
-    terms = beside.select(
+    terms = F.concat(*[F.regexp_extract_all(F.lower(side), F.lit(WORD), F.lit(0)) for side in ("b.before", "b.after")])
+    return beside.select(
         "key", F.col("b.entity").alias("entity"), F.xxhash64("b.before", "b.after").alias("context"),
-        F.explode(F.concat(
-            F.transform(match_spans(F.col("b.before"), WORD), lambda s: F.struct(
-                F.lower(s["value"]).alias("term"), (s["start"] + F.col("b.before_at")).alias("start"), (s["end"] + F.col("b.before_at")).alias("end"))),
-            F.transform(match_spans(F.col("b.after"), WORD), lambda s: F.struct(
-                F.lower(s["value"]).alias("term"), (s["start"] + F.col("b.after_at")).alias("start"), (s["end"] + F.col("b.after_at")).alias("end"))),
-        )).alias("t"),
+        F.explode(F.array_distinct(terms)).alias("term"),
     )
-    return terms.select("key", "entity", "context", "t.*")
 
 
 def _may_be_in(terms: DataFrame):
@@ -148,9 +145,22 @@ def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
     total = texts.where(F.col("text").isNotNull()).select(digest.alias("digest")).distinct().agg(F.count(F.lit(1)).alias("texts"))
     rated = pairs.join(entities, "entity").join(counts, "term").crossJoin(F.broadcast(total))  # one row
     shared = F.log(F.col("both") * F.col("texts") / (F.col("with_entity") * F.col("with_term")))
-    telling = rated.where(shared >= DISCLOSURE * F.log(F.col("texts") / F.col("with_entity"))).select("entity", "term")
+    telling = rated.where(shared >= DISCLOSURE * F.log(F.col("texts") / F.col("with_entity"))).select("term")
+    return _places(texts, settled(telling.distinct(), "personal-data"))
+
+
+def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the words of ``terms`` (term) stand in all texts: key, terms (array of spans)."""
+    telling = _may_be_in(terms) or (lambda word: F.lit(False))
+    words = F.array_distinct(F.split("text", r"[^\p{L}\p{N}]+"))
+    words = F.filter(words, lambda word: (F.length(word) > 0) & telling(F.lower(word)))
+    hits = texts.select("text", words.alias("words")).where(F.size("words") > 0)
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("words", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    hits = hits.select("text", pattern.alias("pattern"))
+    hits = hits.select(F.md5(F.col("text").cast("binary")).alias("key"), F.explode(match_spans(F.col("text"), F.col("pattern"))).alias("s"))
+    hits = hits.select("key", F.lower("s.value").alias("term"), "s.start", "s.end").join(terms, "term")
     span = F.struct("start", F.lit(4).alias("kind"), "end", F.lit("").alias("value"))
-    return contexts.join(telling, ["entity", "term"]).groupBy("key").agg(F.collect_set(span).alias("terms"))
+    return hits.groupBy("key").agg(F.collect_set(span).alias("terms"))
 
 
 def _beside(text: Column, spans: Column) -> Column:
@@ -166,8 +176,7 @@ def _beside(text: Column, spans: Column) -> Column:
         after = F.substring(text, (s["end"] + 1).cast("int"), length)
         after = F.when(s["end"] + CONTEXT < high, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
         return F.struct(
-            F.lower(s["value"]).alias("entity"), F.substring(before, cut + 1, F.length(before)).alias("before"),
-            (a + cut).alias("before_at"), after.alias("after"), s["end"].alias("after_at"),
+            F.lower(s["value"]).alias("entity"), F.substring(before, cut + 1, F.length(before)).alias("before"), after.alias("after"),
         )
 
     return F.transform(spans, one)
@@ -176,24 +185,23 @@ def _beside(text: Column, spans: Column) -> Column:
 def personal_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with the personal data found.
 
-    Returns doc_id, key (digest of the text, NULL where nothing of a known
-    form was found), the count of each known form, the digest of the known
+    Returns doc_id, key (digest of the text, NULL for a NULL text), the count of each known form, the digest of the known
     spans, and ``spans``: every span as kind:start:end, by start and then
     kind.  NULL and empty texts have none; repeated rows give repeated rows.
     """
     texts = docs.select("doc_id", "text")
     found = texts.select("doc_id", "text", _known(F.coalesce("text", F.lit(""))).alias("known"))
     found = found.select(
-        "doc_id", "known", F.when(F.size("known") > 0, F.md5(F.col("text").cast("binary"))).alias("key"),
+        "doc_id", "known", F.md5(F.col("text").cast("binary")).alias("key"),
         F.when(F.size("known") > 0, _beside(F.col("text"), F.col("known"))).alias("beside"),
     )
     found = settled(found, "personal-data")
-    telling = _disclosing(texts, found.where(F.col("key").isNotNull()))
+    telling = _disclosing(texts, found.where(F.size("known") > 0))
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
-    # Texts without personal data have no key; a key of their own spreads them over the join's tasks.
-    spread = F.coalesce("key", F.col("doc_id").cast("string"), F.lit(""))
-    all_spans = F.array_sort(F.concat("known", F.coalesce("terms", F.slice("known", 1, 0))))
-    return found.withColumn("_at", spread).join(telling.withColumnRenamed("key", "_at"), "_at", "left").select(
+    # A term within a known form is covered by it.
+    apart = F.filter("terms", lambda t: ~F.exists("known", lambda s: (t["start"] < s["end"]) & (s["start"] < t["end"])))
+    all_spans = F.array_sort(F.concat("known", F.coalesce(apart, F.slice("known", 1, 0))))
+    return found.join(telling, "key", "left").select(
         "doc_id", "key", count(0).alias("n_email"), count(1).alias("n_ip"), count(2).alias("n_card"),
         count(3).alias("n_phone"), F.sha2(_joined(F.col("known")), 256).alias("base_sha256"), _joined(all_spans).alias("spans"),
     )
@@ -206,7 +214,7 @@ def masked(docs: DataFrame) -> DataFrame:
     disclosing terms are removed.  Where spans overlap, the later one only
     covers what is left of it.  ``n_chars``, if there is one, is counted anew.
     """
-    spans = personal_data(docs).where(F.col("key").isNotNull()).select("key", "spans").dropDuplicates(["key"])
+    spans = personal_data(docs).where(F.col("spans") != "").select("key", "spans").dropDuplicates(["key"])
     keyed = docs.withColumn("_key", F.md5(F.col("text").cast("binary")))
     joined = keyed.join(spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
     labels = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": ""}
