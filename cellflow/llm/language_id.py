@@ -11,7 +11,8 @@ hashed to ``BUCKETS`` columns, which bounds the model whatever the corpus.
 
 Scale.  Document frequencies are counted over every training text, as one
 partial sum per task.  Only the fit itself uses a bounded sample of labelled
-rows (``sample`` texts), which the Spark driver holds as sparse vectors.
+rows (``sample`` texts), which the Spark driver holds as sparse vectors.  It is
+shared out evenly among the languages, so a rare one is learnt at any size.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
 SAMPLE = 4_000
+#: Texts that each language gives at least, if it has as many; with over SAMPLE / LEAST languages the sample grows.
+LEAST = 50
 #: Letters of the short second example that each sampled text gives, so the
 #: model also learns from texts of a few words.
 SHORT = 40
@@ -148,10 +151,22 @@ class LanguageModel:
         return self.languages[int(p.argmax())], float(p.max())
 
 
+def _even_share(counts: dict[str, int], sample: int) -> int:
+    """How many texts a language gives at most, so that all together give about ``sample``."""
+    left = sample
+    for i, n in enumerate(sorted(counts.values())):
+        share = left // (len(counts) - i)
+        if n > share:
+            return max(LEAST, share)
+        left -= n
+    return max([LEAST, *counts.values()])
+
+
 def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model from the rows of ``texts`` (key, text, lang) that have a language.
 
     ``key`` picks the sample: about ``sample`` rows, the same ones on each run.
+    Languages with few texts give all of them, the others about equally many.
     """
     labelled = texts.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counted = labelled.select("text").mapInPandas(_document_frequencies, "column long, n long")
@@ -161,8 +176,11 @@ def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     counted = counted[counted.index >= 0]
     seen[counted.index.to_numpy(dtype=np.int64)] = counted.to_numpy()
     idf = (np.log((1 + total) / (1 + seen)) + 1).astype(np.float32)
-    share = min(1.0, sample / max(total, 1))
-    picked = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    counts = dict(map(tuple, labelled.groupBy("lang").count().collect()))  # a row per language
+    most = _even_share(counts, sample)
+    parts = [F.lit(x) for lang, n in counts.items() if n > most for x in (lang, int(most / n * (1 << 40)) + 1)]
+    part = F.coalesce(F.element_at(F.create_map(*parts), F.col("lang")), F.lit(1 << 40)) if parts else F.lit(1 << 40)
+    picked = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 40)) < part)
     rows = picked.select("text", "lang").mapInPandas(_examples, "lang string, columns binary, counts binary")
     rows = sorted((r["lang"], bytes(r["columns"]), bytes(r["counts"])) for r in rows.collect())
     languages = sorted({lang for lang, _, _ in rows})
