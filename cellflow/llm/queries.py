@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.llm import (
-    language_id, merkle, mixing, near_duplicates, packing, page_text, personal_data, quality, secret_scan, vector_links,
+    centroid_clusters, language_id, merkle, mixing, near_duplicates, packing, page_text, personal_data, quality, secret_scan, vector_links,
 )
 from cellflow.llm.frames import in_fold, read_table
 
@@ -65,3 +65,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, with the terms that disclose it."""
     return personal_data.personal_data(read_table(spark, data_dir, "documents")).drop("key")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, by k-means over whole numbers."""
+    return centroid_clusters.clustered(read_table(spark, data_dir, "embeddings"))
