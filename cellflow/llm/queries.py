@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.llm import (
-    centroid_clusters, language_id, merkle, mixing, near_duplicates, packing, page_text, personal_data, quality, secret_scan, vector_links,
+    centroid_clusters, language_id, merkle, mixing, near_duplicates, packing, page_text, personal_data, quality, resampling, secret_scan,
+    vector_links,
 )
 from cellflow.llm.frames import in_fold, read_table
 
@@ -70,3 +71,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every embedding, by k-means over whole numbers."""
     return centroid_clusters.clustered(read_table(spark, data_dir, "embeddings"))
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every document resembles the benchmark texts, and which ones a weighted draw takes."""
+    return resampling.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
