@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellflow.llm import (
-    centroid_clusters, language_id, merkle, mixing, near_duplicates, packing, page_text, personal_data, quality, resampling, secret_scan,
-    vector_links,
+    centroid_clusters, language_id, line_runs, merkle, mixing, near_duplicates, packing, page_text, personal_data,
+    quality, resampling, secret_scan, vector_links,
 )
 from cellflow.llm.frames import in_fold, read_table
 
@@ -76,3 +76,9 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every document resembles the benchmark texts, and which ones a weighted draw takes."""
     return resampling.resampled(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because others share them, and a digest of what it keeps."""
+    kept = line_runs.without_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
