@@ -1,12 +1,11 @@
 """Registered streaming runs: each reads the feed table as a stream, runs a
 job from ``cellflow.streaming.jobs`` until the input is drained, and returns
 what the job wrote.  Outputs and checkpoints live in a fresh folder under the
-session's ``spark.checkpoint.dir``, those of a named consumer in a lasting one.
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import hashlib
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from cellflow.plans.cold import earliest_arrival_hour
 from cellflow.plans.tables import Tables
 from cellflow.schemas import CDR_COLUMNS, DECODED_COLUMNS, WINDOW_DOC_FIELDS
-from cellflow.session import checkpoint_root, new_work_dir
+from cellflow.session import new_work_dir
 from cellflow.sinks import documents
 from cellflow.sinks.versions import read_current
 from cellflow.sources.feed import first_start_time, read_event_stream
@@ -70,18 +69,18 @@ def live_tower_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{work}/table")
 
 
-def tower_traffic_since_time(spark: SparkSession, data_dir: str, start=None, consumer: str = "dashboard") -> DataFrame:
+def tower_traffic_since_time(spark: SparkSession, data_dir: str, start=None, folder: str | None = None) -> DataFrame:
     """Running tower totals of a stream started at arrival time ``start``.
 
-    Default start: one hour after the earliest arrival hour.  Each named
-    consumer keeps its folder, so a later run resumes its checkpoint and counts
-    everything since its first start time, whatever ``start`` says then.
+    Default start: one hour after the earliest arrival hour.  A consumer that
+    runs again and again keeps its totals and progress in ``folder``: a later
+    run resumes there and counts everything since the first start time,
+    whatever ``start`` says then.  Without one, each run starts afresh.
     """
     t = Tables(spark, data_dir)
     if start is None:
         start = earliest_arrival_hour(t.feed()) + timedelta(hours=1)
-    feed = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    work = f"{checkpoint_root(spark)}/cellflow/traffic-since/{feed}/{consumer}"
+    work = folder or new_work_dir(spark, "traffic-since")
     start = first_start_time(spark, f"{work}/checkpoint", start)
     stream = _table_stream(spark, data_dir, start_time=start)
     jobs.run_to_end(jobs.live_tower_traffic(stream, t.towers(), f"{work}/table", f"{work}/checkpoint"))

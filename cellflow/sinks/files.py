@@ -33,6 +33,16 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return [] if statuses is None else sorted(s.getPath().toString() for s in statuses)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return _fs(spark, path).exists(_path(spark, path))
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path``; one that is there already stays."""
+    _fs(spark, path).createNewFile(_path(spark, path))
+
+
 _CONTEXTS: dict = {}
 
 

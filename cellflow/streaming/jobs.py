@@ -147,12 +147,12 @@ def warm_call_windows(
 ) -> StreamingQuery:
     """Ten-minute call summaries, each closed window appended once as JSON documents.
 
-    Event time is ``eventDate`` with a ``delay`` watermark; a window is
-    written when the watermark passes its end and its state is then dropped.
+    Event time is the ``eventDate`` of calls with a ``delay`` watermark (other
+    records don't move it); a window is written when the watermark passes its end and its state is then dropped.
     Calls arriving after that are dropped (see ``late_call_drops``).
     """
-    cdrs = windows.with_event_time(decode_cdrs(feed, keep=[]), delay)
-    keyed = windows.windowed_call_summary_keyed(cdrs, subscribers, window)
+    calls = windows.with_event_time(decode_cdrs(feed, keep=[]).where("billingType = 'call'"), delay)
+    keyed = windows.windowed_call_summary_keyed(calls, subscribers, window)
     tz = feed.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     docs = windows.to_window_documents(keyed, tz)
     return write_documents(docs, out, checkpoint, trigger=trigger)
@@ -170,8 +170,8 @@ def window_documents_upsert(
     delay: str = windows.WATERMARK_DELAY,
 ) -> StreamingQuery:
     """Closed ten-minute call windows upserted by (tower, window, caller, callee)."""
-    cdrs = windows.with_event_time(decode_cdrs(feed, keep=[]), delay)
-    keyed = windows.windowed_call_summary_keyed(cdrs, subscribers)
+    calls = windows.with_event_time(decode_cdrs(feed, keep=[]).where("billingType = 'call'"), delay)
+    keyed = windows.windowed_call_summary_keyed(calls, subscribers)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         documents.write_batch(batch, collection, checkpoint, batch_id)

@@ -16,6 +16,7 @@ from cellflow.sinks.dashboard import FolderSender, HttpSender
 from cellflow.sinks.versions import read_current
 from cellflow.sources.feed import read_event_stream
 from cellflow.streaming import jobs
+from cellflow.streaming.consumers import start_consumer
 from helpers import BASE, cdr, feed_frame
 
 A, B = "0700000001", "0700000002"
@@ -162,11 +163,36 @@ def test_restarted_consumer_counts_everything_since_its_first_start(spark, scrat
         feed_frame(spark, [cdr("T1", 1, "data", "a", nbytes=5)] * 2, arrival).write.mode("append").parquet(
             f"{data}/cdr_feed.parquet"
         )
-        totals = streams.tower_traffic_since_time(spark, data, start=start, consumer="board").collect()
+        totals = streams.tower_traffic_since_time(spark, data, start=start, folder=f"{scratch}/board").collect()
         counted.append([r.asDict() for r in totals])
     assert [[v for v in rows[0].values() if isinstance(v, int)] for rows in counted] == [[10, 2], [20, 4], [30, 6]]
 
 
+def test_a_consumer_started_at_the_end_gets_only_what_arrives_later(spark, scratch):
+    """Its restarts miss and repeat nothing, though they ask for the end of the feed again."""
+    towers = spark.createDataFrame([("T1", "North", "", "", 0.0, 0.0)], "towerId string, Name string, Address string, "
+                                   "City string, Longitude double, Latitude double")
+
+    def arrive(records):
+        feed_frame(spark, [cdr("T1", 1, "data", "a", nbytes=5)] * records).write.mode("append").parquet(f"{scratch}/feed")
+
+    def run(name, position):
+        start = lambda stream, checkpoint, trigger: jobs.live_tower_traffic(
+            stream, towers, f"{scratch}/{name}", checkpoint, trigger)
+        stream = read_event_stream(spark, f"{scratch}/feed")
+        jobs.run_to_end(start_consumer(stream, start, f"{scratch}/{name}-checkpoint", position))
+        return [r.event_count for r in read_current(spark, f"{scratch}/{name}").collect()]
+
+    arrive(3)
+    assert run("replay", "beginning") == [3] and run("live", "end") == []
+    arrive(4)
+    assert run("live", "end") == [4]
+    arrive(5)
+    assert run("replay", "end") == [12] and run("live", "beginning") == [9]
+    with pytest.raises(ValueError):
+        run("other", "middle")
+
+
 class StandInConnection:
     """Takes requests in place of an endpoint and answers each with ``status``."""
 
