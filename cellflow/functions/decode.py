@@ -10,14 +10,14 @@ Rules, all enforced by the JSON reader and one strict time conversion:
 * a field is read only from a key of exactly its name (case matters);
 * strings keep their exact text, and a JSON number in a string field becomes
   its text as written (the reader's own rendering of a float, such as
-  ``1.0E7`` for ``10000000.0``, is replaced by the written text);
+  ``1.0E7`` for ``10000000.0``, is replaced by the written text); true, false,
+  objects and arrays are no text and give NULL;
 * ``duration``, ``bytes``, ``protocol`` and ``port`` accept 32-bit JSON
   integers only; ``cost`` accepts any JSON number;
 * ``eventDate`` accepts ISO-8601 date-time text (``T`` or a space between
   date and time); ``Z`` or an offset is converted to UTC, no zone means UTC,
   and fractions past microseconds are truncated;
-* the JSON reader stops after the first value, so a body must also end with
-  the object's closing brace (JSON white space aside) to count as a record.
+* nothing but JSON white space may stand beside the object.
 """
 
 from __future__ import annotations
@@ -34,15 +34,17 @@ ISO_DATETIME_PATTERN = (
     r"(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 ZONE_SUFFIX_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+STRING_FIELDS = ("towerId", "imei", "fromNumber", "toNumber", "billingType", "uri")
 # Shape of a float as the JSON reader renders it into a string field (Java notation, e.g. 1.0E7).
 FLOAT_TEXT_PATTERN = r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"
-STRING_FIELDS = ("towerId", "imei", "fromNumber", "toNumber", "billingType", "uri")
+# A string field's key before a value that is neither text nor number nor null.
+OTHER_VALUE_PATTERN = f'"({"|".join(STRING_FIELDS)})"' + r"[ \t\n\r]*:[ \t\n\r]*(?=[tf{\[])"
 
 
 def _number_as_written(text: Column, key: str) -> Column:
-    """The text of the JSON number stored under ``key``, as written in the body ('' if none)."""
+    """The text of the JSON number stored under ``key``, as written in the body ('' if there is a text)."""
     return F.regexp_extract(
-        text, r'"' + key + r'"[ \t\n\r]*:[ \t\n\r]*(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\r]*[,}]', 1
+        text, r'"' + key + r'"[ \t\n\r]*:[ \t\n\r]*(?:"|(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?)[ \t\n\r]*[,}])', 1
     )
 
 
@@ -54,7 +56,17 @@ def _string_field(text: Column, key: str) -> Column:
     return F.when(looks_float & (written != ""), written).otherwise(value)
 
 
-# JSON white space, stripped before checking that a body ends with the object's closing brace.
+def _without_other_values(text: Column) -> Column:
+    """The body with true, false, objects and arrays in string fields moved to keys that aren't read.
+
+    The JSON reader would turn them into text.  Few bodies can hold any, and only those are searched.
+    """
+    one_brace = F.octet_length(F.substring_index(text, "{", 2)) == F.octet_length(text)
+    plain = one_brace & ~(text.contains("true") | text.contains("false") | text.contains("["))
+    return F.when(plain, text).otherwise(F.regexp_replace(text, OTHER_VALUE_PATTERN, '"not text: $1":'))
+
+
+# JSON white space, which may follow the object.
 JSON_WHITESPACE = " \t\n\r"
 
 # Strict JSON: no single-quoted text, and no NaN or Infinity among the numbers.  Event time is
@@ -67,6 +79,21 @@ def decode_body(column: str = "body") -> Column:
     return F.col(column).cast("string")
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether nothing follows the JSON object in ``text``; the JSON reader itself stops after it.
+
+    Most bodies have one closing brace, at their end.  Others are also read as
+    the first element of an array of two: anything more in the body breaks the
+    array or changes its length.
+    """
+    trimmed = F.rtrim(text, F.lit(JSON_WHITESPACE))
+    ends_at_first_brace = F.octet_length(F.substring_index(trimmed, "}", 1)) == F.octet_length(trimmed) - 1
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<towerId string>>", JSON_OPTIONS)
+    alone = (F.size(values) == 2) & F.get(values, F.lit(1)).isNull()
+    # Cases, not AND and OR: Spark may work out both sides of those for every row.
+    return F.when(ends_at_first_brace, True).when(trimmed.endswith("}"), alone)
+
+
 def parse_event_time(text: Column) -> Column:
     """Strict ISO-8601 date-time text to a UTC timestamp; anything else is NULL.
 
@@ -89,8 +116,7 @@ def decode_cdrs(feed: DataFrame, keep: list[str] | None = None, body: str = "bod
     """
     keep = ENVELOPE_COLUMNS if keep is None else keep
     text = decode_body(body)
-    ends_object = F.rtrim(text, F.lit(JSON_WHITESPACE)).endswith("}")
-    record = F.when(ends_object, F.from_json(text, CDR_WIRE_SCHEMA, JSON_OPTIONS))
+    record = F.when(_is_one_object(text), F.from_json(_without_other_values(text), CDR_WIRE_SCHEMA, JSON_OPTIONS))
     carried = [] if body in keep else [F.col(body).alias("_body")]
     parsed = feed.select(*keep, record.alias("_cdr"), *carried)
     raw = decode_body(body if body in keep else "_body")

@@ -9,11 +9,12 @@ threshold for lists it already sizes as tiny, otherwise a bounded row count
 (``limit(n + 1).count()`` reads at most n + 1 rows) of the raw list.  Bigger
 lists take a shuffle join, and adaptive execution splits a skewed CDR key
 (one tower or line can carry a large share of the feed) across several tasks.
+Rows without a key are shared out over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellflow.schemas import SPECIAL_COLUMNS, SUBSCRIBER_COLUMNS, TOWER_COLUMNS, WEBSITE_COLUMNS
@@ -73,6 +74,23 @@ def bounded_broadcast(
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def spread_left_join(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, condition: Column | None = None) -> DataFrame:
+    """Left join on equal keys (and ``condition``) in which rows without a key don't meet in one task.
+
+    A shuffle join sends equal keys to one task, and all NULLs count as equal,
+    though they match nothing.  A second pair of join columns shares them out:
+    it is the same for all rows with a key and a hash of the row for the others.
+    The columns of ``dim`` must not clash with those of ``facts``.
+    """
+    others = [F.col(f"`{c}`") for c, kind in facts.dtypes if c != fact_key and "map<" not in kind and kind != "variant"]
+    left = facts.withColumn("_spread", F.when(F.col(fact_key).isNull(), F.xxhash64(*others)).otherwise(F.lit(0)))
+    # An expression of the key, as the optimizer would drop a plain constant from the join keys.
+    right = dim.withColumn("_one_place", F.when(F.col(dim_key).isNotNull(), F.lit(0)).cast("long"))
+    same = (F.col(fact_key) == F.col(dim_key)) & (F.col("_spread") == F.col("_one_place"))
+    joined = left.join(right, same if condition is None else same & condition, "left")
+    return joined.drop("_spread", "_one_place")
+
+
 def _left_join(
     facts: DataFrame,
     dim: DataFrame,
@@ -85,8 +103,12 @@ def _left_join(
     wanted = ([dim_key] if dim_key not in dim_columns else []) + dim_columns
     right = dim.select(*[F.col(c).alias(f"_d_{c}") for c in wanted])
     right = bounded_broadcast(right, max_broadcast_rows, bound_by=dim)
-    joined = facts.join(right, facts[fact_key] == right[f"_d_{dim_key}"], "left")
-    out = [facts[c] for c in facts.columns]
+    size = None if facts.isStreaming else planned_size_bytes(dim)
+    if size is not None and size > _auto_broadcast_bytes(dim):
+        joined = spread_left_join(facts, right, fact_key, f"_d_{dim_key}")
+    else:
+        joined = facts.join(right, facts[fact_key] == right[f"_d_{dim_key}"], "left")
+    out = [F.col(f"`{c}`") for c in facts.columns]
     if keep_dim_key and dim_key not in dim_columns:
         out.append(F.col(f"_d_{dim_key}").alias(dim_key))
     out += [F.col(f"_d_{c}").alias(c) for c in dim_columns]

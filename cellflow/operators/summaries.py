@@ -23,9 +23,10 @@ before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellflow.functions.timeutil import utc_hour_start
 from cellflow.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, key_multiplicity
 from cellflow.schemas import SUMMARY_FIELDS
 
@@ -59,21 +60,15 @@ def offer_rates(specials: DataFrame) -> DataFrame:
     )
 
 
-def usage_aggregates(
-    cdrs: DataFrame,
-    subscribers: DataFrame,
-    specials: DataFrame | None,
-    kinds: tuple[str, ...] = ("call", "sms", "data"),
-    extra_keys: list[str] | None = None,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    mb_divisor: int = MB_DIVISOR,
-) -> DataFrame:
-    """One pass over ``cdrs`` producing every summary column for ``kinds``.
+USAGE_KEYS = ["billingType", "fromNumber", "toNumber", "uri"]
 
-    ``extra_keys`` are carried as leading grouping columns (for example the
-    arrival hour of an hourly job).
+
+def usage_totals(cdrs: DataFrame, kinds: tuple[str, ...], extra_keys: list[str]) -> DataFrame:
+    """First time, duration, dated rows, bytes and rows per group of like usage.
+
+    These totals can be added up further, over several hours for example,
+    before :func:`usage_measures` turns them into the summary's columns.
     """
-    extra_keys = list(extra_keys or [])
     bt = F.col("billingType")
     rows = cdrs.where(bt.isin(*kinds)).select(
         *extra_keys,
@@ -85,20 +80,50 @@ def usage_aggregates(
         "duration",
         "bytes",
     )
-    grouped = rows.groupBy(*extra_keys, "billingType", "fromNumber", "toNumber", "uri").agg(
+    return rows.groupBy(*extra_keys, *USAGE_KEYS).agg(
         F.min("eventDate").alias("_first"),
         F.sum("duration").alias("_duration"),
         F.count("eventDate").alias("_dated"),
         F.sum("bytes").alias("_bytes"),
         F.count(F.lit(1)).alias("_rows"),
     )
+
+
+def usage_aggregates(
+    cdrs: DataFrame,
+    subscribers: DataFrame,
+    specials: DataFrame | None,
+    kinds: tuple[str, ...] = ("call", "sms", "data"),
+    extra_keys: list[str] | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    mb_divisor: int = MB_DIVISOR,
+) -> DataFrame:
+    """One pass over ``cdrs`` producing every summary column for ``kinds``.
+
+    ``extra_keys`` are carried as leading grouping columns (for example the
+    arrival hour of an hourly job).
+    """
+    extra_keys = list(extra_keys or [])
+    grouped = usage_totals(cdrs, kinds, extra_keys)
+    return usage_measures(grouped, subscribers, specials if "data" in kinds else None, extra_keys, max_broadcast_rows, mb_divisor)
+
+
+def usage_measures(
+    grouped: DataFrame,
+    subscribers: DataFrame,
+    specials: DataFrame | None,
+    extra_keys: list[str],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    mb_divisor: int = MB_DIVISOR,
+) -> DataFrame:
+    """Summary columns from :func:`usage_totals`: subscriber-list repeats and offer rates applied."""
     mult = bounded_broadcast(subscriber_multiplicity(subscribers), max_broadcast_rows, bound_by=subscribers)
     grouped = grouped.join(mult, grouped["fromNumber"] == mult["SubscriberNumber"], "left").drop(
         "SubscriberNumber"
     )
     m = F.coalesce(F.col("_sub_rows"), F.lit(1))
 
-    if specials is not None and "data" in kinds:
+    if specials is not None:
         rates = bounded_broadcast(
             offer_rates(specials).withColumnRenamed("uri", "_offer_uri"), max_broadcast_rows, bound_by=specials
         )
@@ -166,6 +191,33 @@ def subscriber_summary(cdrs: DataFrame, subscribers: DataFrame, specials: DataFr
     return out.select(*extra, *[F.col(n).cast(t).alias(n) for n, t in SUMMARY_FIELDS])
 
 
+def late_corrections(cdrs: DataFrame, subscribers: DataFrame, specials: DataFrame) -> DataFrame:
+    """Summary rows of earlier event hours that each arrival hour's late records change.
+
+    For an arrival hour A and an earlier event hour E, these are the rows of
+    :func:`subscriber_summary` over everything dated in E that had arrived by
+    the end of A, as far as a record that arrived in A contributes to them.
+    They hold full corrected values: put in place of the earlier rows, hour by
+    hour, they lead to the summary of all records dated in E.
+
+    Usage is totalled per arrival hour first.  The running totals over arrival
+    hours then need one row per group and hour, not the records.
+    """
+    dated = cdrs.where(F.col("eventDate").isNotNull()).select(
+        utc_hour_start("enqueued_time").alias("ArrivalHour"), utc_hour_start("eventDate").alias("EventHour"), "*"
+    )
+    hours = ["ArrivalHour", "EventHour"]
+    parts = usage_totals(dated, ("call", "sms", "data"), hours)
+    so_far = Window.partitionBy("EventHour", *USAGE_KEYS).orderBy("ArrivalHour")
+    totals = parts.select(
+        *hours, *USAGE_KEYS, F.min("_first").over(so_far).alias("_first"),
+        *[F.sum(c).over(so_far).alias(c) for c in ("_duration", "_dated", "_bytes", "_rows")],
+    )
+    late = totals.where(F.col("ArrivalHour") > F.col("EventHour"))
+    rows = usage_measures(late, subscribers, specials, hours)
+    return rows.select(*hours, *[F.col(n).cast(t).alias(n) for n, t in SUMMARY_FIELDS])
+
+
 def stamp_hour(summary: DataFrame, hour) -> DataFrame:
     """Prepend the integer Year, Month, Day and Hour of a UTC hour."""
     return summary.select(

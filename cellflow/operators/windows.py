@@ -153,7 +153,7 @@ def late_call_drops(
     interval form one micro-batch; after each batch the watermark becomes the
     latest call time seen so far minus ``delay_seconds``.  A call is dropped
     when its window had ended at or before the watermark that filters late
-    rows in its batch -- the watermark as of two data batches earlier, since
+    rows in its batch -- the watermark as of two intervals earlier, since
     dropping lags window eviction by one batch.  The per-batch maxima form a
     small table (one row per arrival interval), so the running maximum is
     computed there and joined back.  The decoded calls are checkpointed once,
@@ -165,7 +165,7 @@ def late_call_drops(
     from cellflow.operators.joins import bounded_broadcast
 
     calls = cdrs.where((F.col("billingType") == "call") & F.col("eventDate").isNotNull()).select(
-        "partition_id", "sequence_number", "towerId", "fromNumber", "toNumber", "eventDate", "enqueued_time",
+        "partition_id", "sequence_number", "towerId", "fromNumber", "toNumber", "eventDate", "duration", "enqueued_time",
         F.floor(F.unix_micros("enqueued_time") / (trigger_seconds * 1_000_000)).alias("_batch"),
     )
     # Both passes below read the calls: decode the feed once and keep the calls in the checkpoint folder.
@@ -175,7 +175,7 @@ def late_call_drops(
     order = Window.orderBy("_batch")
     marks = per_batch.select(
         "_batch",
-        F.max("_max").over(order.rowsBetween(Window.unboundedPreceding, -2)).alias("_seen"),
+        F.max("_max").over(order.rangeBetween(Window.unboundedPreceding, -2)).alias("_seen"),
     ).select(
         "_batch",
         (F.col("_seen") - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"),
@@ -184,7 +184,7 @@ def late_call_drops(
     start = window_start("eventDate", window_seconds)
     end = start + F.make_interval(secs=F.lit(window_seconds))
     joined = calls.join(marks, "_batch").select(
-        "partition_id", "sequence_number", "towerId", "fromNumber", "toNumber", "eventDate", "enqueued_time",
+        "partition_id", "sequence_number", "towerId", "fromNumber", "toNumber", "eventDate", "duration", "enqueued_time",
         start.alias("window_start"), end.alias("window_end"), "watermark",
     )
     return joined.where(F.col("watermark").isNotNull() & (F.col("window_end") <= F.col("watermark")))

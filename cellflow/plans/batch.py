@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellflow.operators import approx, dashboard, joins, quality, summaries, traffic, usage, windows
+from cellflow.operators import approx, concurrency, conform, dashboard, joins, quality, summaries, traffic, usage, windows
 from cellflow.plans.tables import Tables
 from cellflow.schemas import ENVELOPE_COLUMNS
 from cellflow.session import new_work_dir
@@ -138,6 +138,11 @@ def traffic_by_protocol_port(spark: SparkSession, data_dir: str, decoded: str |
     return traffic.traffic_by_protocol_port(Tables(spark, data_dir, decoded).cdrs())
 
 
+def tower_peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most calls in progress at once on each tower, and since when; resent messages count once."""
+    return concurrency.peak_concurrent_calls(conform.once_per_body(Tables(spark, data_dir).feed()))
+
+
 def call_duration_histogram(spark: SparkSession, data_dir: str, decoded: str | None = None) -> DataFrame:
     """Calls and seconds per call-length bucket."""
     return traffic.call_duration_histogram(Tables(spark, data_dir, decoded).cdrs())
@@ -359,3 +364,13 @@ def subscriber_usage_segments(spark: SparkSession, data_dir: str, decoded: str |
 def warm_late_call_drops(spark: SparkSession, data_dir: str, decoded: str | None = None) -> DataFrame:
     """Calls a one-minute-trigger windowed stream would drop as arriving after the watermark."""
     return windows.late_call_drops(Tables(spark, data_dir, decoded).cdrs())
+
+
+def late_call_drops_by_trigger(
+    spark: SparkSession, data_dir: str, trigger_seconds: int = 60, delay_seconds: int = 600, decoded: str | None = None
+) -> DataFrame:
+    """Calls the windowed stream drops for a micro-batch interval, with the watermark delay that would keep each."""
+    drops = windows.late_call_drops(Tables(spark, data_dir, decoded).cdrs(), trigger_seconds, delay_seconds)
+    behind = (F.unix_micros("watermark") - F.unix_micros("window_end")) / 1_000_000 + delay_seconds
+    return drops.select(*ENVELOPE_COLUMNS, "towerId", "fromNumber", "toNumber", "eventDate", "duration", "window_end",
+                        behind.alias("delay_needed_seconds"))

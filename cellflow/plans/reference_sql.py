@@ -4,11 +4,12 @@ Each ``sql/<name>.sql`` states what job ``<name>`` returns over the same
 tables, registered as views under their own names.  Queries read the decoded
 feed through two relations the composer defines: ``decoded_feed`` (every
 message with the twelve CDR fields and its raw ``body``) and ``decoded``
-(the same without ``body``).
+(the same without ``body``).  ``@name@`` stands for the result of another job.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -32,7 +33,7 @@ def reference_sql(name: str) -> str:
 def compose(query: str) -> str:
     """Prefix a query over ``decoded``/``decoded_feed`` with the decoding step."""
     decoder = _strip_comments((SQL_DIR / f"{_DECODER}.sql").read_text())
-    body = _strip_comments(query)
+    body = re.sub(r"@(\w+)@", lambda m: f"({_strip_comments((SQL_DIR / f'{m[1]}.sql').read_text())})", _strip_comments(query))
     prefix = (
         f"WITH decoded_feed AS (\n{decoder}\n),\n"
         "decoded AS (SELECT * EXCLUDE (body) FROM decoded_feed)"

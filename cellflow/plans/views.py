@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellflow.operators import summaries, windows
+from cellflow.plans.tables import Tables
 
 
 def register_views(**frames: DataFrame) -> None:
@@ -38,3 +39,24 @@ def register_summary_views(
         views["subscriber_summary"] = summaries.subscriber_summary(cdrs, subscribers, specials)
     register_views(**views)
     return sorted(views)
+
+
+STATEMENT_SQL = """
+SELECT SubscriberNumber, min(EventDate) AS FirstUse, sum(CallDuration) AS CallDuration, sum(SMSCount) AS SMSCount,
+       sum(MB) AS MB, sum(URICost) AS URICost, count(DISTINCT CalledNumber) AS CalledNumbers, count(DISTINCT URI) AS Websites
+FROM subscriberSummary
+GROUP BY SubscriberNumber
+"""
+
+
+def subscriber_statement_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A usage statement per subscriber, asked in SQL of the view ``subscriberSummary``.
+
+    That view is derived from the views ``cdrData``, ``subscribers`` and
+    ``dataspecials``, which stay registered for further questions.
+    """
+    t = Tables(spark, data_dir)
+    register_views(cdrData=t.cdrs(), subscribers=t.subscribers(), dataspecials=t.specials())
+    derived = summaries.subscriber_summary(spark.table("cdrData"), spark.table("subscribers"), spark.table("dataspecials"))
+    register_views(subscriberSummary=derived)
+    return spark.sql(STATEMENT_SQL)

@@ -14,6 +14,9 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellflow.functions.timeutil import utc_hour_parts
+from cellflow.sinks.files import list_files, remove_own_folder, rename_over, staging_folder
+
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
@@ -88,3 +91,26 @@ def read_capture_hour(
     if selected.isEmpty():
         raise EmptyHourError(f"no messages arrived in hour {hour.isoformat()}")
     return selected
+
+
+def write_capture(feed: DataFrame, root: str, namespace: str, name: str) -> None:
+    """Store messages as Avro files in the folders of their UTC arrival hours.
+
+    The archive only grows: each call adds its messages, and storing some
+    twice keeps them twice.  Every column keeps its exact value.  Files appear
+    in an hour's folder one by one once all hours are written.  A message
+    without an arrival time belongs to no hour, so it is an error.
+    """
+    spark = feed.sparkSession
+    staging = staging_folder(root, "capture")
+    hour = [part.alias(f"_{i}") for i, part in enumerate(utc_hour_parts("enqueued_time"))]
+    arrived = F.when(F.col("enqueued_time").isNull(), F.raise_error(F.lit("a message has no arrival time")).cast("timestamp"))
+    rows = feed.withColumn("enqueued_time", F.coalesce("enqueued_time", arrived)).select("*", *hour)
+    keys = [f"_{i}" for i in range(len(hour))]
+    rows.hint("rebalance", *keys).write.partitionBy(*keys).format(AVRO_FORMATS[-1]).save(staging)
+    for i, part in enumerate(list_files(spark, f"{staging}/_0=*/_1=*/_2=*/_3=*/part-*")):
+        year, month, day, hour_of_day = (int(step.partition("=")[2]) for step in part.split("/")[-5:-1])
+        start = datetime(year, month, day, hour_of_day, tzinfo=timezone.utc)
+        folder = capture_hour_glob(root, start, namespace, name).removesuffix("/*/*/*.avro")
+        rename_over(spark, part, f"{folder}/{staging.rsplit('-', 1)[-1]}/{i}/messages.avro")
+    remove_own_folder(spark, staging)

@@ -41,10 +41,17 @@ def normalise(rows, naive_is_local: bool = False) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _close(row: tuple, other: tuple) -> bool:
+    """Equal but for the last of ten digits of a float, which can be rounded either way."""
+    return len(row) == len(other) and all(
+        x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9) for x, y in zip(row, other)
+    )
+
+
 def diff(spark_rows, duck_rows, limit: int = 5) -> str:
     """Empty when both multisets match; otherwise a short description of the difference."""
     a, b = normalise(spark_rows, naive_is_local=True), normalise(duck_rows)
-    if a == b:
+    if a == b or len(a) == len(b) and all(map(_close, a, b)):
         return ""
     from collections import Counter
 

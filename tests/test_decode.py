@@ -45,7 +45,8 @@ def brute_decode(body: bytes):
         if v is None:
             out.append(None)
         elif name in STRINGS:
-            out.append(v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))
+            number = isinstance(v, (int, float)) and not isinstance(v, bool)
+            out.append(v if isinstance(v, str) else json.dumps(v) if number else None)
         elif name in INTS:
             ok = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
             out.append(v if ok else None)
@@ -80,6 +81,13 @@ ODD_BODIES = [
     b'{"towerId":"A","billingType":"call"} trailing text',
     b'{"towerId":"B"}\n\t ',
     b'  {"towerId":"C","port":443}',
+    b'{"towerId":"D"} junk }',
+    b'{"towerId":"E"}{"towerId":"F"}',
+    b'{"towerId":"G"},{"towerId":"H"}',
+    b'{"towerId":"I"}] [{"towerId":"J"}',
+    b'{"uri":"12.5","z":{"uri":2.5}}',
+    b'{"uri":12.25,"imei":"x}","z":{"uri":"a"}} ',
+    b'{"uri":true,"imei":"true","towerId":{"a":1},"fromNumber":"{a}","toNumber":[1],"billingType":"[1]"}',
 ]
 
 

@@ -3,11 +3,11 @@ smallest table set and on the table set with nulls, repeats and repeated keys.""
 
 import pytest
 
-from cellflow.plans import batch, cold, reference_sql, streams
+from cellflow.plans import batch, cold, reference_sql, streams, views, warehouse
 from sqlcheck import diff, duckdb_connection
 
 JOBS = {}
-for module in (batch, cold, streams):
+for module in (batch, cold, streams, views, warehouse):
     for name in reference_sql.available():
         job = getattr(module, name, None)
         if job is not None and job.__module__ == module.__name__:
