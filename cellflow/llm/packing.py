@@ -16,6 +16,7 @@ piece lengths move.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,11 +31,18 @@ SEQUENCE = 4096
 END = 1
 PARTITION_PIECES = 50_000
 MAX_EXCHANGES = 4
-#: Words whose tokens each worker keeps; the store is emptied when full.
+#: Words whose tokens each worker keeps; when there are more, those before are kept beside the new ones once.
 WORD_CACHE = 1_000_000
 #: Texts tokenised together, so that their new words are looked up at once.
 TEXTS = 256
-MARKS = (".", ",")
+#: Stands between words whose runs are put together; words that hold it are looked up on their own.
+BETWEEN = "\x01"
+APART = f" {BETWEEN} "
+#: The runs into which the vocabulary splits lower-case ASCII text, and how its special tokens begin.
+RUN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+SPECIAL = "<|"
+#: What the vocabulary's last token of a run ends with.
+RUN_END = "</w>"
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _tokenizers: dict[str, WordTokens] = {}
@@ -44,7 +52,9 @@ class WordTokens(dict):
     """Token ids of blank-separated words as little-endian uint32 bytes.
 
     The vocabulary drops white space before it merges anything, so a text's
-    ids are those of its words in order.
+    ids are those of its words in order.  It splits words into runs of letters,
+    digits and marks.  New runs are looked up together as one text, whose ids
+    are cut after the tokens that end a run.
     """
 
     def __init__(self, path: str):
@@ -53,33 +63,47 @@ class WordTokens(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        (self.between,) = np.frombuffer(self._ids(BETWEEN), "<u4")
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_run[[i for token, i in vocabulary.items() if token.endswith(RUN_END)]] = True
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self) > WORD_CACHE:
+            self.before = dict(self)
             self.clear()
-        plain = {word: _plain(word) for word in set().union(*split) if word not in self}
-        new = [word for word in {word for word, _ in plain.values()}.union(MARKS) if word not in self]
-        ids = [found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        flat, at = np.array([i for found in ids for i in found], "<u4").tobytes(), 0
-        for word, found in zip(new, ids):
-            self[word] = flat[at : at + 4 * len(found)]
-            at += 4 * len(found)
-        for word, (core, mark) in plain.items():
-            self[word] = self[core] + self[mark] if mark else self[core]
+        new = [word for word in set().union(*split) if word not in self]
+        if self.before:
+            self.update((word, self.before[word]) for word in new if word in self.before)
+            new = [word for word in new if word not in self]
+        self._add(new)
         return (b"".join(map(self.__getitem__, words)) for words in split)
 
-
-def _plain(word: str) -> tuple[str, str]:
-    """A word of letters without the one mark after it, in lower case if ASCII, and the mark; others as they are.
-
-    Letters and marks are never merged, and the vocabulary lower-cases them itself.
-    """
-    core, mark = (word[:-1], word[-1]) if word[-1:] in MARKS else (word, "")
-    if core.isalpha():
-        return (core.lower() if core.isascii() else core), mark
-    return word, ""
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _add(self, words: list[str]) -> None:
+        """Store new words; those in ASCII are put together from their runs, which are far fewer."""
+        in_runs, others = [], []
+        for word in words:
+            alone = not word.isascii() or BETWEEN in word or SPECIAL in word
+            (others if alone else in_runs).append(word)
+        self.update((word, self._ids(word)) for word in others)
+        runs = RUN.findall(APART.join([*in_runs, ""]).lower())
+        new = [run for run in set(runs) if run not in self]
+        ids = self._ids(" ".join(new))
+        self._cut(new, ids, self.ends_run[np.frombuffer(ids, "<u4")], 0)
+        ids = b"".join(map(self.__getitem__, runs))
+        self._cut(in_runs, ids, np.frombuffer(ids, "<u4") == self.between, 1)
+
+    def _cut(self, words: list[str], ids: bytes, last: np.ndarray, dropped: int) -> None:
+        """Store the ids of ``words``: each word's end where ``last`` holds, without the ``dropped`` ids there."""
+        begin = 0
+        for word, end in zip(words, (4 * np.flatnonzero(last) + 4).tolist(), strict=True):
+            self[word] = ids[begin : end - 4 * dropped]
+            begin = end
 
 
 def tokenizer_path(folder: str | None = None) -> str:

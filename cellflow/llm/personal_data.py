@@ -130,6 +130,12 @@ def _may_be_in(terms: DataFrame):
     return (lambda word: F.substring(F.lit(filled), bucket(word) + 1, 1) == F.lit(bytearray([1]))) if any(filled) else None
 
 
+def _discloses(texts: int) -> Column:
+    """Whether a term found in ``with_term`` of ``texts`` texts, ``both`` times with the entity, gives it away."""
+    shared = F.log(F.col("both") * F.lit(texts) / (F.col("with_entity") * F.col("with_term")))
+    return shared >= DISCLOSURE * F.log(F.lit(texts) / F.col("with_entity"))
+
+
 def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Spans of disclosing terms by text: key, terms (array of spans)."""
     contexts = settled(_contexts(found), "personal-data")
@@ -138,14 +144,17 @@ def _disclosing(texts: DataFrame, found: DataFrame) -> DataFrame:
     ).where(F.col("contexts") >= MIN_CONTEXTS), "personal-data")
     entities = contexts.groupBy("entity").agg(F.countDistinct("key").alias("with_entity"))
     digest = F.unhex(F.md5(F.col("text").cast("binary")))
+    total = texts.where(F.col("text").isNotNull()).select(digest.alias("digest")).distinct().count()
+    # The texts that hold a term beside any entity are a part of those that hold it.  A pair that
+    # is too weak even by them is left out before the words of all texts are gone through.
+    beside = contexts.groupBy("term").agg(F.countDistinct("key").alias("with_term"))
+    pairs = pairs.join(entities, "entity").join(beside, "term").where(_discloses(total)).drop("with_term")
+    pairs = settled(pairs, "personal-data")
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     rated_term = _may_be_in(pairs) or (lambda word: F.lit(False))
     counts = texts.where(F.col("text").isNotNull()).select(digest.alias("digest"), F.explode(F.filter(words, rated_term)).alias("term"))
     counts = counts.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = texts.where(F.col("text").isNotNull()).select(digest.alias("digest")).distinct().agg(F.count(F.lit(1)).alias("texts"))
-    rated = pairs.join(entities, "entity").join(counts, "term").crossJoin(F.broadcast(total))  # one row
-    shared = F.log(F.col("both") * F.col("texts") / (F.col("with_entity") * F.col("with_term")))
-    telling = rated.where(shared >= DISCLOSURE * F.log(F.col("texts") / F.col("with_entity"))).select("term")
+    telling = pairs.join(counts, "term").where(_discloses(total)).select("term")
     return _places(texts, settled(telling.distinct(), "personal-data"))
 
 
