@@ -32,7 +32,7 @@ END = 1
 PARTITION_PIECES = 50_000
 MAX_EXCHANGES = 4
 #: Words whose tokens each worker keeps; when there are more, those before are kept beside the new ones once.
-WORD_CACHE = 1_000_000
+WORD_CACHE = 500_000
 #: Texts tokenised together, so that their new words are looked up at once.
 TEXTS = 256
 #: Stands between words whose runs are put together; words that hold it are looked up on their own.
@@ -106,6 +106,17 @@ class WordTokens(dict):
             begin = end
 
 
+def word_tokens(path: str) -> WordTokens:
+    """The worker's own store of words, which all tasks it runs share.
+
+    A function of this module, as Spark would send each task a copy of a store
+    that the task's function names itself.
+    """
+    if path not in _tokenizers:
+        _tokenizers[path] = WordTokens(path)
+    return _tokenizers[path]
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the folder in TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -119,7 +130,7 @@ def pieces(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         path = tokenizer or tokenizer_path()
-        words = _tokenizers.get(path) or _tokenizers.setdefault(path, WordTokens(path))
+        words = word_tokens(path)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             rows = []
