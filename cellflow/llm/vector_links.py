@@ -1,30 +1,37 @@
-"""Near-duplicate embeddings by an exhaustive range join.
+"""Near-duplicate embeddings by a subspace pigeonhole join.
 
-Vectors are scaled to length 1, so a cosine of at least ``c`` means a distance
-of at most ``r = sqrt(2 - 2c)``.  Each vector has its home in the cell of its
+Vectors are scaled to length 1, so a cosine of at least ``c`` means a squared
+distance of at most ``2 - 2c``.  They are rotated, which spreads each vector
+evenly, and split into blocks of ``BLOCK`` dimensions.  Squared distances add
+up over the blocks, so two linked vectors are, in one block at least, within
+that block's share of the distance.  Each block is range-joined under its own
+share; the union of what the blocks find are the candidates, which the exact
+cosine of the whole vectors confirms.  No link is lost.
+
+Where vectors are compared.  Each vector has its home in the cell of its
 nearest pivot; the pivots are drawn from the data.  If ``x`` has its home at
 ``q`` and a partner within ``r`` has its home at ``p``, then
 
     |x - p|^2 - |x - q|^2  <=  2 r |p - q|,
 
 because the left side is linear in ``x`` and not positive at the partner.  A
-vector is compared with the cells for which this holds and with no others, so
-no link is lost, however dense its surroundings are.  Each pair meets in one
-place, that of its two homes, where the exact cosine decides.
+vector meets the cells for which this holds and no others, and each pair meets
+in one place, that of its two homes.
 
 Scale.  Vectors in groups meet few other cells.  Vectors without any structure
 are within reach of most cells, and comparing them takes the square of their
-number; an exhaustive join has no way around that.  Cells are cut into tiles,
-and each pair of tiles is a task's worth of work, so a huge group of near
-copies is spread over many tasks.  Links are counted where they are found and
-never written as rows: a tile gives each vector's number of links and one edge
-per vector.  Equal vectors are folded into one before the join.
+number.  Cells are cut into tiles, and each pair of tiles is a task's worth of
+work, so a huge group of near copies is spread over many tasks.  Links are
+counted where they are found and never written as rows: a tile gives each
+vector's number of links and one edge per vector.  Equal vectors are folded
+into one before the join.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,6 +43,10 @@ from cellflow.llm.frames import settled
 from cellflow.operators.graph import connected_components
 
 MIN_COSINE = 0.9
+#: Dimensions of a block.
+BLOCK = 16
+#: More than single precision can take from a block's squared distance.
+ROUNDING = 1e-4
 MAX_PIVOTS = 4096
 #: Vectors that a tile has at most, but for chance.
 TILE = 4096
@@ -117,6 +128,39 @@ def _first_linked(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, columns
 
 
+@lru_cache(maxsize=4)
+def _rotation(size: int) -> np.ndarray:
+    """A random rotation, the same one in every task."""
+    return np.linalg.qr(np.random.default_rng(size).standard_normal((size, size)))[0]
+
+
+def _candidates(u: np.ndarray, v: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether each row of ``u`` and each of ``v`` are within a block's share of the distance in some block."""
+    size = u.shape[1]
+    u, v = ((x @ _rotation(size)).astype(np.float32) for x in (u, v))
+    found = np.zeros((len(u), len(v)), bool)
+    for at in range(0, size, BLOCK):
+        x, y = u[:, at : at + BLOCK], v[:, at : at + BLOCK]
+        share = (2 - 2 * min_cosine) * x.shape[1] / size + ROUNDING
+        # With these two columns more, products are minus half the squared distances.
+        x = np.column_stack([x, (x * x).sum(axis=1) / -2, np.ones(len(x), np.float32)])
+        y = np.column_stack([y, np.ones(len(y), np.float32), (y * y).sum(axis=1) / -2]).T
+        for i in range(0, len(x), STRIP):
+            found[i : i + STRIP] |= x[i : i + STRIP] @ y >= np.float32(share / -2)
+    return found
+
+
+def _linked(u: np.ndarray, v: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether each row of ``u`` and each of ``v`` link: candidates that the exact cosine confirms."""
+    found = _candidates(u, v, min_cosine)
+    columns = np.flatnonzero(found.any(axis=0))
+    rows = np.flatnonzero(found.any(axis=1))
+    for i in range(0, len(rows), STRIP):
+        places = np.ix_(rows[i : i + STRIP], columns)
+        found[places] &= u[places[0].ravel()] @ v[columns].T >= min_cosine
+    return found
+
+
 def _tile_links(min_cosine: float):
     """Links between the vectors of two tiles, or of a tile with itself."""
 
@@ -128,7 +172,7 @@ def _tile_links(min_cosine: float):
         if not len(first) or not len(second):
             return none
         u, v = np.array(first["unit"].tolist()), np.array(second["unit"].tolist())
-        linked = np.concatenate([u[i : i + STRIP] @ v.T >= min_cosine for i in range(0, len(u), STRIP)])
+        linked = _linked(u, v, min_cosine)
         if same:
             linked |= linked.T  # rounding may tell the two apart
             np.fill_diagonal(linked, False)
