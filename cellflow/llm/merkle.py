@@ -1,14 +1,15 @@
 """Document fingerprints: Merkle trees over sections, paragraphs and passages.
 
 A text is cut into sections (at blank lines), paragraphs (lines) and passages
-(sentences, or parts of up to ``PASSAGE`` code points).  A passage is hashed,
-a paragraph is the hash of its passages' hashes, a section that of its
-paragraphs', and the root that of its sections'.  Equal roots mean equal
-texts; where roots differ, following the differing branches leads to the
-sections and paragraphs that were edited.
+(sentences, or parts of up to ``PASSAGE`` code points).  A paragraph is
+hashed, a section is the hash of its paragraphs' hashes, and the root that of
+its sections', all with 128 bits.  Equal roots mean equal texts; where roots
+differ, following the differing branches leads to the sections and paragraphs
+that were edited.  Short hashes of passages tell how alike two texts are.
 
 The fingerprint is one string: the root, then each section as
-``hash{paragraph,paragraph}``, each paragraph as ``hash(passage.passage)``.
+``hash{paragraph,paragraph}``, each paragraph as ``hash(passage.passage)``,
+with the first ``SHOWN`` digits of their hashes.
 
 Everything here is Spark SQL: a text's tree takes one pass over its row.
 """
@@ -19,37 +20,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PASSAGE = 32
+SHOWN = 16
 #: A passage with the marks that end it, or marks alone; together they cover a whole line.
 _PASSAGES = rf"[^.!?]{{1,{PASSAGE}}}+[.!?]*+|[.!?]++"
 
 
-def _hash(value: Column) -> Column:
+def _short(value: Column) -> Column:
     return F.substring(F.lpad(F.lower(F.hex(F.xxhash64(value))), 16, "0"), 9, 8)
 
 
+def _parent(children: Column) -> Column:
+    """The hash of the hashes of ``children``."""
+    return F.md5(F.array_join(F.transform(children, lambda x: x["hash"]), "").cast("binary"))
+
+
+def _node(hash_: Column, left: str, inside: Column, right: str) -> Column:
+    shown = F.concat(F.substring(hash_, 1, SHOWN), F.lit(left), inside, F.lit(right))
+    return F.struct(hash_.alias("hash"), shown.alias("shown"))
+
+
+def _joined(children: Column, mark: str) -> Column:
+    return F.array_join(F.transform(children, lambda x: x["shown"]), mark)
+
+
 def fingerprint(text: Column) -> Column:
     """The Merkle tree of ``text`` as a string; NULL counts as empty."""
     text = F.coalesce(text, F.lit(""))
 
     def paragraph(line: Column) -> Column:
-        passages = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_PASSAGES), F.lit(0)), _hash), ".")
-        return passages
-
-    def named(inside: Column, left: str, right: str) -> Column:
-        return F.concat(_hash(inside), F.lit(left), inside, F.lit(right))
-
-    def section(part: Column) -> Column:
-        lines = F.transform(F.split(part, "\n", -1), paragraph)
-        return F.array_join(F.transform(lines, lambda x: named(x, "(", ")")), ",")
+        inside = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_PASSAGES), F.lit(0)), _short), ".")
+        return _node(F.md5(line.cast("binary")), "(", inside, ")")
 
-    sections = F.transform(F.split(text, "\n\n", -1), section)
-    tree = F.array_join(F.transform(sections, lambda x: named(x, "{", "}")), ";")
-    return F.concat(F.md5(text.cast("binary")), F.lit(":"), tree)
+    # Each level is an array of its own, so that its children are hashed once.
+    sections = F.transform(F.split(text, "\n\n", -1), lambda part: F.transform(F.split(part, "\n", -1), paragraph))
+    sections = F.transform(sections, lambda lines: _node(_parent(lines), "{", _joined(lines, ","), "}"))
+    tree = F.transform(F.array(sections), lambda parts: F.concat(_parent(parts), F.lit(":"), _joined(parts, ";")))
+    return F.get(tree, F.lit(0))
 
 
 def passages(tree: Column) -> Column:
     """The distinct passage hashes of a fingerprint."""
-    inner = F.regexp_replace(tree, r"^[0-9a-f]*:|[0-9a-f]{8}[({]|[)};,]+", ".")
+    inner = F.regexp_replace(tree, rf"^[0-9a-f]*:|[0-9a-f]{{{SHOWN}}}[({{]|[)}};,]+", ".")
     return F.array_remove(F.array_distinct(F.split(inner, r"\.+")), "")
 
 
