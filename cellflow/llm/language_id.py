@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15
@@ -190,17 +190,23 @@ def train(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return model
 
 
-def with_language(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """``texts`` with lang_pred and score (the calibrated probability of that language).
-
-    A NULL text, a text without letters, and every text when the model knows
-    no language get ``und`` with score 0.  Existing columns of those names are replaced.
-    """
-    kept = [c for c in texts.columns if c.lower() not in ("lang_pred", "score")]
+def language(text: Column, model: LanguageModel) -> Column:
+    """The language of ``text`` as a struct of lang_pred and score; see :func:`with_language`."""
 
     @F.pandas_udf("lang_pred string, score double")
     def predicted(text: pd.Series) -> pd.DataFrame:
         found = [model.predict(x) for x in text]
         return pd.DataFrame({"lang_pred": [x for x, _ in found], "score": [s for _, s in found]})
 
-    return texts.select(*kept, predicted("text").alias("_found")).select(*kept, "_found.lang_pred", "_found.score")
+    return predicted(text)
+
+
+def with_language(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """``texts`` with lang_pred and score (the calibrated probability of that language).
+
+    A NULL text, a text without letters, and every text when the model knows
+    no language get ``und`` with score 0.  Existing columns of those names are
+    replaced; repeated rows give repeated rows.
+    """
+    kept = [c for c in texts.columns if c.lower() not in ("lang_pred", "score")]
+    return texts.select(*kept, language(F.col("text"), model).alias("_found")).select(*kept, "_found.lang_pred", "_found.score")

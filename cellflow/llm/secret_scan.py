@@ -104,15 +104,19 @@ def train(texts: DataFrame) -> np.ndarray:
 
 
 def random_spans(text: str, ratios: np.ndarray, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Tokens outside the ``taken`` spans that the random model explains better."""
+    """Tokens outside the ``taken`` spans (in order) that the random model explains better."""
     found = []
+    at = reach = 0  # spans walked past, and the furthest end among them
     for m in CANDIDATE.finditer(text):
         token = m[0]
         if token.isalpha() and (token.islower() or token[1:].islower() or token.isupper()):
             continue  # a plain word, however long
         s = _states(token)
         if ratios[s[:-1] * STATES + s[1:]].mean() >= MIN_RATIO:
-            if not any(start < m.end() and m.start() < end for start, _, end in taken):
+            while at < len(taken) and taken[at][0] < m.end():
+                reach = max(reach, taken[at][2])
+                at += 1
+            if reach <= m.start():
                 found.append((m.start(), 3, m.end()))
     return found
 
@@ -126,7 +130,7 @@ def with_secrets(texts: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     Returns doc_id, the number of spans of each known form, the digest of the
     known spans, and ``spans``: every span as kind:start:end, by start.  NULL
-    and empty texts have none.
+    and empty texts have none; repeated rows give repeated rows.
     """
     shape = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
