@@ -20,14 +20,14 @@ MIN_LANGUAGE_SCORE = 0.4
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; texts without letters go.
 
+    Repeated rows stay or go together, and no column is changed.
     If no document has a language to learn from, none can be judged and all stay.
     """
     model = language_id.train(docs.select(F.col("doc_id").alias("key"), "text", "lang"))
     if not model.languages:
         return docs
-    judged = language_id.with_language(docs, model)
-    keep = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return judged.where(keep).select(*docs.columns)
+    found = language_id.language(F.col("text"), model)
+    return docs.where((found["lang_pred"] != language_id.UNKNOWN) & (found["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with personal data, and terms that disclose it, masked."""
+    """Documents with personal data, and terms that disclose it, masked; repeated rows stay repeated."""
     return personal_data.masked(docs)
 
 
@@ -46,7 +46,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens, packed."""
+    """The documents' tokens, packed; repeated rows as often as they occur."""
     return packing.pack(docs)
 
 
