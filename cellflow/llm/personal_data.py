@@ -43,29 +43,48 @@ CONTEXT = 48
 DISCLOSURE = 0.9
 #: Different contexts in which a term must stand beside an entity before it counts as evidence.
 MIN_CONTEXTS = 3
+#: Matches whose places are added up from a common start.
+GROUP = 64
+#: Code points of the parts in which a text is looked up, as finding a place in a text takes time up to there.
+PART = 4096
 #: Hash buckets by which most words are passed over before words are joined with terms.
 BUCKETS = 1 << 16
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it occurs."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: total + n)
+
+
 def match_spans(text: Column, pattern: str | Column) -> Column:
     """The matches of ``pattern`` as array<struct<start, end, value>>; offsets count code points."""
     pattern = F.lit(pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, pattern, F.lit(0)).alias("found")
     none = F.expr("CAST(array() AS array<struct<start: bigint, end: bigint, value: string>>)")
 
-    def step(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.element_at(state["gaps"], i))
-        value = F.element_at(state["found"], i)
-        end = start + F.length(value)
-        span = F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(
-            end.alias("at"), state["found"].alias("found"), state["gaps"].alias("gaps"),
-            F.concat(state["spans"], F.array(span)).alias("spans"),
-        )
-
-    first = F.struct(F.lit(0).cast("long").alias("at"), found.alias("found"), gaps.alias("gaps"), none.alias("spans"))
-    placed = F.aggregate(F.sequence(F.lit(1), F.size(found)), first, step, lambda s: s["spans"])
+    def group_starts(steps: Column) -> Column:
+        """What the steps before every ``GROUP``-th one add up to."""
+        add = lambda starts, i: F.concat(starts, F.array(F.element_at(starts, -1) + _sum(F.slice(steps, i + 1, GROUP))))
+        return F.aggregate(F.sequence(F.lit(0), F.size(steps), F.lit(GROUP)), F.array(F.lit(0).cast("long")), add)
+
+    def spans(m: Column) -> Column:
+        def span(value: Column, i: Column) -> Column:
+            group = F.floor(i / GROUP).cast("int")
+            end = F.get(m["starts"], group) + _sum(F.slice(m["steps"], group * GROUP + 1, i % GROUP + 1))
+            return _once(end, lambda end: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")))
+
+        return F.transform(m["found"], span)
+
+    # A step leads over a gap and the match after it.
+    steps = lambda m: F.transform(m["found"], lambda value, i: (F.length(value) + F.length(F.get(m["gaps"], i))).cast("long"))
+    matches = F.struct(found, F.split(text, pattern, -1).alias("gaps"))
+    placed = _once(matches, lambda m: _once(
+        F.struct(m["found"].alias("found"), steps(m).alias("steps")), lambda m: _once(
+            F.struct(m["found"].alias("found"), m["steps"].alias("steps"), group_starts(m["steps"]).alias("starts")), spans)))
     return F.when(F.regexp_like(text, pattern), placed).otherwise(none)
 
 
@@ -174,21 +193,27 @@ def _places(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def _beside(text: Column, spans: Column) -> Column:
     """Each entity with what stands before and after it, cut at its neighbours' ends and at word ends."""
+    starts = F.sequence(F.lit(0), F.length(text), F.lit(PART))
+    parts = F.transform(starts, lambda at: F.substring(text, at + 1, F.lit(PART + CONTEXT)))
 
-    def one(s: Column, i: Column) -> Column:
+    def cut_out(parts: Column, at: Column, length: Column) -> Column:
+        """``length`` code points, at most ``CONTEXT``, from ``at`` on."""
+        return F.substring(F.get(parts, F.floor(at / PART).cast("int")), (at % PART + 1).cast("int"), length.cast("int"))
+
+    def one(parts: Column, length: Column, s: Column, i: Column) -> Column:
         low = F.when(i == 0, F.lit(0)).otherwise(F.get(spans, i - 1)["end"])
-        high = F.coalesce(F.get(spans, i + 1)["start"], F.length(text).cast("long"))
+        high = F.coalesce(F.get(spans, i + 1)["start"], length)
         a = F.greatest(low, s["start"] - CONTEXT)
-        before = F.when(s["start"] > a, F.substring(text, (a + 1).cast("int"), (s["start"] - a).cast("int"))).otherwise("")
+        before = cut_out(parts, a, F.greatest(F.lit(0), s["start"] - a))
         cut = F.when(a > low, F.length(F.regexp_extract(before, r"^[\p{L}\p{N}]*", 0))).otherwise(0)
-        length = F.greatest(F.lit(0), F.least(high - s["end"], F.lit(CONTEXT))).cast("int")
-        after = F.substring(text, (s["end"] + 1).cast("int"), length)
+        after = cut_out(parts, s["end"], F.greatest(F.lit(0), F.least(high - s["end"], F.lit(CONTEXT))))
         after = F.when(s["end"] + CONTEXT < high, F.regexp_replace(after, r"[\p{L}\p{N}]+$", "")).otherwise(after)
         return F.struct(
             F.lower(s["value"]).alias("entity"), F.substring(before, cut + 1, F.length(before)).alias("before"), after.alias("after"),
         )
 
-    return F.transform(spans, one)
+    whole = F.array(F.struct(parts.alias("parts"), F.length(text).cast("long").alias("length")))  # computed once a text
+    return F.get(F.transform(whole, lambda w: F.transform(spans, lambda s, i: one(w["parts"], w["length"], s, i))), F.lit(0))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -216,6 +241,44 @@ def personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
+def _without(text: Column, spans: Column) -> Column:
+    """``text`` with ``spans`` (kind:start:end, by start) masked, ``GROUP`` of them at a time."""
+    labels = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": ""}
+    label = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
+
+    def parsed(span: Column) -> Column:
+        return _once(F.split(span, ":"), lambda part: F.struct(
+            label[F.get(part, F.lit(0))].alias("label"), F.get(part, F.lit(1)).cast("int").alias("start"),
+            F.get(part, F.lit(2)).cast("int").alias("end")))
+
+    def last(ends: Column) -> Column:
+        return F.coalesce(F.array_max(ends), F.lit(0))
+
+    def group(m: Column, i: Column) -> Column:
+        begin, stop = last(F.slice(m["ends"], F.lit(1), i)), last(F.slice(m["ends"], F.lit(1), i + GROUP))
+        bounds = F.struct(begin.alias("begin"), stop.alias("stop"))
+        part = _once(bounds, lambda x: F.struct(
+            x["begin"].alias("begin"), F.substring(text, x["begin"] + 1, x["stop"] - x["begin"]).alias("text")))
+        return _once(part, lambda part: filled(part, F.slice(m["spans"], i + 1, GROUP)))
+
+    def filled(part: Column, spans: Column) -> Column:
+        def step(state: Column, s: Column) -> Column:
+            gap = F.substring(part["text"], state["at"] - part["begin"] + 1, F.greatest(F.lit(0), s["start"] - state["at"]))
+            return F.struct(
+                F.greatest(state["at"], s["end"]).alias("at"),
+                F.concat(state["out"], gap, F.when(s["end"] > state["at"], s["label"]).otherwise("")).alias("out"),
+            )
+
+        return F.aggregate(spans, F.struct(part["begin"].alias("at"), F.lit("").alias("out")), step, lambda state: state["out"])
+
+    def whole(m: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(0), F.size(m["spans"]) - 1, F.lit(GROUP)), lambda i: group(m, i))
+        return F.concat(F.array_join(groups, ""), F.substring(text, last(m["ends"]) + 1, F.length(text)))
+
+    return _once(F.transform(spans, parsed), lambda spans: _once(
+        F.struct(spans.alias("spans"), F.transform(spans, lambda s: s["end"]).alias("ends")), whole))
+
+
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in ``text``; other columns, but for ``n_chars``, are unchanged.
 
@@ -226,21 +289,7 @@ def masked(docs: DataFrame) -> DataFrame:
     spans = personal_data(docs).where(F.col("spans") != "").select("key", "spans").dropDuplicates(["key"])
     keyed = docs.withColumn("_key", F.md5(F.col("text").cast("binary")))
     joined = keyed.join(spans.select(F.col("key").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
-    labels = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": ""}
-    label = F.create_map(*[F.lit(x) for pair in labels.items() for x in pair])
-
-    def step(state: Column, span: Column) -> Column:
-        part = F.split(span, ":")
-        start, end = part[1].cast("int"), part[2].cast("int")
-        gap = F.substring(F.col("text"), state["at"] + 1, F.greatest(F.lit(0), start - state["at"]))
-        return F.struct(
-            F.greatest(state["at"], end).alias("at"),
-            F.concat(state["out"], gap, F.when(end > state["at"], label[part[0]]).otherwise("")).alias("out"),
-        )
-
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    text = F.aggregate(F.split("_spans", ","), first, step, lambda s: F.concat(
-        s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    text = _without(F.col("text"), F.split("_spans", ","))
     out = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
