@@ -6,6 +6,7 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from cellflow.plans.tables import Tables
 from cellflow.schemas import CDR_COLUMNS, DECODED_COLUMNS, WINDOW_DOC_FIELDS
 from cellflow.session import new_work_dir
 from cellflow.sinks import documents
+from cellflow.sinks.dashboard import FolderSender
 from cellflow.sinks.versions import read_current
 from cellflow.sources.feed import first_start_time, read_event_stream
 from cellflow.streaming import jobs
@@ -69,6 +71,18 @@ def live_tower_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, f"{work}/table")
 
 
+def live_tower_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running tower totals as a table of the session, for ad-hoc queries beside the stream.
+
+    The table holds one row per tower name, in driver memory.
+    """
+    t = Tables(spark, data_dir)
+    work = new_work_dir(spark, "live-table")
+    name = f"live_tower_traffic_{uuid.uuid4().hex}"
+    jobs.run_to_end(jobs.live_table(jobs.tower_totals(_table_stream(spark, data_dir), t.towers()), name, f"{work}/checkpoint"))
+    return spark.table(name)
+
+
 def tower_traffic_since_time(spark: SparkSession, data_dir: str, start=None, folder: str | None = None) -> DataFrame:
     """Running tower totals of a stream started at arrival time ``start``.
 
@@ -121,9 +135,13 @@ def tower_window_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- hot path ---------------------------------------------------------------
 
 def hot_dashboard_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every dashboard payload of the feed into an outbox folder and read the deliveries back."""
+    """Send every dashboard payload of the feed in batches, and return what the endpoint received.
+
+    The endpoint is a folder under the session's shared checkpoint folder that
+    takes each request as a file.
+    """
     t = Tables(spark, data_dir)
     work = new_work_dir(spark, "hot-feed")
     jobs.run_to_end(jobs.hot_dashboard_feed(_table_stream(spark, data_dir), t.towers(), f"{work}/checkpoint",
-                                            outbox=f"{work}/outbox"))
-    return spark.read.schema(PAYLOAD_SCHEMA).json(f"{work}/outbox").select("partition_id", "sequence_number", "payload")
+                                            send=FolderSender(f"{work}/received")))
+    return spark.read.schema(PAYLOAD_SCHEMA).json(f"{work}/received").select("partition_id", "sequence_number", "payload")

@@ -16,9 +16,10 @@ import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from urllib.parse import urlsplit
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,20 +70,28 @@ class HttpSender:
 class FolderSender:
     """Deliver batches as JSON-lines files into a folder (for replay, audit and tests).
 
-    Each request becomes one new file, written under a temporary name and
-    renamed into place, so a reader never sees half a request.  Executors
-    write with plain file I/O, so on a cluster the folder must be a mount
-    every executor shares; the ``outbox`` option of the hot-path job writes
-    through Spark instead and works on any file system.
+    Each request becomes one file, written under a temporary name and renamed
+    into place, so a reader never sees half a request.  It is named after its
+    micro-batch, task and number, so a task that runs again replaces its files.
+    Executors write with plain file I/O, so on a cluster the folder (a path or
+    ``file:`` URI) must be a mount every executor shares; the ``outbox`` option
+    of the hot-path job writes through Spark instead and works on any file system.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        parts = urlsplit(folder)
+        if parts.scheme not in ("", "file"):
+            raise ValueError("the folder must be a path that executors can write to as a local file")
+        self.folder = unquote(parts.path) if parts.scheme else folder
+        self.requests = 0
+        os.makedirs(self.folder, exist_ok=True)  # readers find it even if nothing is sent
 
     def __call__(self, records: list[dict], batch_id: int) -> None:
         os.makedirs(self.folder, exist_ok=True)
-        name = f"batch-{batch_id:08d}-{uuid.uuid4().hex}.json"
-        tmp = os.path.join(self.folder, f".{name}.tmp")
+        task = TaskContext.get()
+        name = f"batch-{batch_id:08d}-{task.partitionId() if task else 0:06d}-{self.requests:08d}.json"
+        self.requests += 1
+        tmp = os.path.join(self.folder, f".{name}.{uuid.uuid4().hex}.tmp")
         with open(tmp, "w", encoding="utf-8") as out:
             for record in records:
                 out.write(json.dumps(record, ensure_ascii=False) + "\n")
