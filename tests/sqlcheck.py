@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
 TABLES = ["cdr_feed", "towers", "subscribers", "websites", "dataspecials"]
+CORPUS_TABLES = ["documents"]
 
 
 def duckdb_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name in TABLES + [x for x in CORPUS_TABLES if os.path.exists(f"{data_dir}/{x}.parquet")]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
     return con
 
